@@ -31,8 +31,9 @@ LOG_SCHEMA = T.StructType(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in `spark.checkpoint.dir` (or, failing that,
+    the folder set with `SparkContext.setCheckpointDir`)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
