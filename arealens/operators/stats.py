@@ -26,14 +26,15 @@ def with_zscores(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
             ]
         )
     ).scalar()
-    out = df
+    # Bound once as a column so every reference reads the same computed statistic.
+    out = df.withColumn("_moments", moments)
     for i, (name, e) in enumerate(columns.items()):
-        m = moments[f"m{i}"]
+        m = F.col(f"_moments.m{i}")
         sd = m["sd"]
         out = out.withColumn(
             name, F.when(sd.isNull() | (sd == 0.0), F.lit(0.0)).otherwise((e - m["mean"]) / sd)
         )
-    return out
+    return out.drop("_moments")
 
 
 def with_clipped_scores(
@@ -52,9 +53,9 @@ def with_clipped_scores(
             ]
         )
     ).scalar()
-    out = df
+    out = df.withColumn("_quantiles", q)
     for i, (name, src) in enumerate(columns.items()):
-        qs = q[f"q{i}"]
+        qs = F.col(f"_quantiles.q{i}")
         lo, hi = qs[0], qs[1]
         x = F.col(src)
         clamped = F.least(F.greatest(x, lo), hi)
@@ -64,7 +65,7 @@ def with_clipped_scores(
             .when(lo == hi, F.lit(50.0))
             .when(x.isNotNull(), F.lit(100.0) * (clamped - lo) / (hi - lo)),
         )
-    return out
+    return out.drop("_quantiles")
 
 
 def column_coverage(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

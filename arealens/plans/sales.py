@@ -59,10 +59,13 @@ def has_price(price: Column, p: SalesParams = SalesParams()) -> Column:
 def valid_sales(raw: DataFrame, p: SalesParams = SalesParams()) -> DataFrame:
     """Records that are residential, priced above the minimum and dated, with the parsed
     price (`sale_price`), date (`sale_date`) and locality key (`locality_key`)."""
+    # Plain comparisons, not the NULL-safe forms, so the nature test reaches the Parquet
+    # scan as a pushed filter; a NULL comparison drops the row either way.
     return (
-        raw.withColumn("sale_price", parsed_price())
+        raw.where(F.col("nature_of_property") == F.lit(p.nature))
+        .withColumn("sale_price", parsed_price())
         .withColumn("sale_date", parsed_contract_date())
-        .where(is_residential(p) & has_price(F.col("sale_price"), p) & F.col("sale_date").isNotNull())
+        .where((F.col("sale_price") > F.lit(p.min_price)) & F.col("sale_date").isNotNull())
         .withColumn("locality_key", locality_key())
     )
 
