@@ -111,22 +111,31 @@ class StageRun:
         self.spark = store.spark
         self.run_id = run_id
         self.root = f"{store.root}/runs/{run_id}"
+        self._committed: dict[str, dict] | None = None
 
     def committed(self) -> dict[str, dict]:
-        """Commit records of this run by stage (the newest if a stage was committed twice)."""
-        out: dict[str, dict] = {}
-        for r in self.store._log(f"{self.root}/_log").orderBy("committed_at").collect():
-            out[r["stage"]] = r.asDict()
-        return out
+        """Commit records of this run by stage (the newest if a stage was committed twice).
+
+        The log is read once per run object; commits made through it are added as they
+        happen, so one process driving a run never re-reads it."""
+        if self._committed is None:
+            out: dict[str, dict] = {}
+            for r in self.store._log(f"{self.root}/_log").orderBy("committed_at").collect():
+                out[r["stage"]] = r.asDict()
+            self._committed = out
+        return dict(self._committed)
 
     def _commit(self, stage: str, path: str, fmt: str, rows: int) -> None:
-        record = [(self.run_id, stage, path, fmt, rows, _now())]
+        committed = self.committed()
+        record = (self.run_id, stage, path, fmt, rows, _now())
         (
-            self.spark.createDataFrame(record, LOG_SCHEMA)
+            self.spark.createDataFrame([record], LOG_SCHEMA)
             .coalesce(1)
             .write.mode("append")
             .json(f"{self.root}/_log")
         )
+        committed[stage] = dict(zip(LOG_SCHEMA.fieldNames(), record))
+        self._committed = committed
 
     def write(self, stage: str, df: DataFrame) -> DataFrame:
         """Write a stage table into a fresh folder, commit it and return it as stored."""

@@ -73,15 +73,17 @@ def test_refresh_resumes_after_stop(spark, store, sf001):
     stopped.population
     partial = f"{stopped.run.root}/stg_crime/attempt-partial"
     spark.range(3).write.parquet(partial)
-    committed_before = set(stopped.run.committed())
-    assert committed_before == {"dim_suburb", "stg_vg_sales", "stg_census_g01"}
+    paths_before = {s: r["path"] for s, r in stopped.run.committed().items()}
+    assert set(paths_before) == {"dim_suburb", "stg_vg_sales", "stg_census_g01"}
 
     resumed = fact_jobs.refresh_area_scores(spark, sf001, store=store, run_id=stopped.run.run_id)
     assert_same_rows(resumed.collect(), clean, rel=0.0, abs_=0.0)
-    committed = stopped.run.committed()
+    committed = store.run(stopped.run.run_id).committed()
     assert committed["stg_crime"]["path"] != partial
     # Committed stages were reused, not rewritten.
-    assert all(committed[s]["path"] for s in committed_before)
+    assert all(committed[s]["path"] == p for s, p in paths_before.items())
     again = fact_jobs.refresh_area_scores(spark, sf001, store=store, run_id=stopped.run.run_id)
     assert again.count() == len(clean)
-    assert stopped.run.committed()["stg_vg_sales"]["path"] == committed["stg_vg_sales"]["path"]
+    after = store.run(stopped.run.run_id).committed()
+    assert after["stg_vg_sales"]["path"] == committed["stg_vg_sales"]["path"]
+    assert set(after) == set(committed)
