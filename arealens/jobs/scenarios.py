@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams, ShortlistParams
@@ -111,10 +111,9 @@ def scenario_comparison(
     Without ids, the two settings with the smallest ids are compared."""
     scenarios = RawTables(spark, tables_dir).weight_scenarios
     if scenario_a is None or scenario_b is None:
+        # Two rows only, so numbering them without a partition is cheap.
         two = scenarios.orderBy("scenario_id").limit(2)
-        picked = two.select(
-            "*", F.row_number().over(_by_id()).alias("side")
-        )
+        picked = two.select("*", F.row_number().over(Window.orderBy("scenario_id")).alias("side"))
     else:
         picked = scenarios.where(F.col("scenario_id").isin(scenario_a, scenario_b)).select(
             "*", F.when(F.col("scenario_id") == scenario_a, 1).otherwise(2).alias("side")
@@ -138,12 +137,6 @@ def scenario_comparison(
     )
 
 
-def _by_id():
-    from pyspark.sql import Window
-
-    return Window.orderBy("scenario_id")
-
-
 def weight_grid_top20_frequency(
     spark: SparkSession,
     tables_dir: str,

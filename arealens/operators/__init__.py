@@ -1,0 +1 @@
+"""Reusable DataFrame steps: checked broadcast joins, column statistics, composites and ranks, scenario scoring."""
