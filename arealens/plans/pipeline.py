@@ -121,8 +121,12 @@ class AreaPipeline:
             )
             if self.run is None:
                 # Suburb grain: cut the lineage so the statistics passes read it once.
+                # Persisting first lets the checkpoint write reuse the computed rows
+                # instead of computing the star a second time.
                 ensure_checkpoint_dir(self.spark)
-                star = star.checkpoint(eager=True)
+                cached = star.persist()
+                star = cached.checkpoint(eager=True)
+                cached.unpersist()
             self._frames["star"] = star
         return self._frames["star"]
 

@@ -1,33 +1,30 @@
 """Stage tables that are replaced whole and can be resumed after a stop.
 
 Every write goes to a fresh attempt folder and becomes visible only when a commit
-record naming that folder is appended to the run's log. Readers follow the log, so
-they never see a partly written table, and a resumed run skips every stage whose
-commit record exists. Nothing is ever deleted: replacing a stage means committing a
-newer attempt, and readers take the newest commit. Old attempts can be removed by
-a retention job that knows they are no longer read.
+record naming that folder is added to the run's log. Readers follow the log, so they
+never see a partly written table, and a resumed run skips every stage whose commit
+record exists. Nothing is ever deleted: replacing a stage means committing a newer
+attempt, and readers take the newest commit. Old attempts can be removed by a
+retention job that knows they are no longer read.
+
+A commit record is one small JSON file written under a temporary name and renamed
+into the log folder, so a record is either whole or absent (object stores, where a
+single upload is already atomic, write it directly).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("stage", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
+LOG_FIELDS = ("run_id", "stage", "path", "format", "rows", "committed_at")
+LOG_SCHEMA = "run_id string, stage string, path string, format string, rows long, committed_at string"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,6 +51,33 @@ def new_run_id() -> str:
     return f"{_now()}-{uuid.uuid4().hex[:8]}"
 
 
+def _read_records(folder: str, recursive: bool = False) -> list[dict]:
+    """Commit records in `folder`; with `recursive`, in every `_log` folder below it."""
+    fs, base = pafs.FileSystem.from_uri(folder)
+    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=recursive))
+    out = []
+    for info in infos:
+        parts = info.path.rstrip("/").split("/")
+        name = parts[-1]
+        if info.type != pafs.FileType.File or not name.endswith(".json") or name.startswith("."):
+            continue
+        if recursive and (len(parts) < 2 or parts[-2] != "_log"):
+            continue
+        with fs.open_input_stream(info.path) as f:
+            out.append(json.loads(f.read().decode("utf-8")))
+    return out
+
+
+def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        from arealens.sources.csv_io import read_csv_typed
+
+        return read_csv_typed(spark, path, schema)
+    raise ValueError(fmt)
+
+
 class StageStore:
     """A folder holding the runs of a pipeline and their committed stage tables."""
 
@@ -69,38 +93,22 @@ class StageStore:
         """A new run, or the run with the given id to resume it."""
         return StageRun(self, run_id or new_run_id())
 
-    def _log(self, pattern: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(pattern)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+    def commit_records(self) -> list[dict]:
+        """Every commit record of every run."""
+        return _read_records(f"{self.root}/runs", recursive=True)
 
     def commits(self) -> DataFrame:
-        """Every commit record of every run."""
-        return self._log(f"{self.root}/runs/*/_log")
+        """Every commit record of every run, as a DataFrame."""
+        rows = [tuple(r[k] for k in LOG_FIELDS) for r in self.commit_records()]
+        return self.spark.createDataFrame(rows, LOG_SCHEMA)
 
-    def current(self, stage: str) -> DataFrame:
+    def current(self, stage: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed version of a stage table, across runs."""
-        rows = (
-            self.commits()
-            .where(F.col("stage") == stage)
-            .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
-            .limit(1)
-            .collect()
-        )
-        if not rows:
+        recs = [r for r in self.commit_records() if r["stage"] == stage]
+        if not recs:
             raise LookupError(f"no committed version of stage {stage!r} in {self.root}")
-        return _read(self.spark, rows[0]["path"], rows[0]["format"])
-
-
-def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    if fmt == "csv":
-        from arealens.sources.csv_io import read_csv_typed
-
-        return read_csv_typed(spark, path, schema)
-    raise ValueError(fmt)
+        rec = max(recs, key=lambda r: (r["committed_at"], r["run_id"]))
+        return _read(self.spark, rec["path"], rec["format"], schema)
 
 
 class StageRun:
@@ -120,40 +128,51 @@ class StageRun:
         happen, so one process driving a run never re-reads it."""
         if self._committed is None:
             out: dict[str, dict] = {}
-            for r in self.store._log(f"{self.root}/_log").orderBy("committed_at").collect():
-                out[r["stage"]] = r.asDict()
+            for r in sorted(_read_records(f"{self.root}/_log"), key=lambda r: r["committed_at"]):
+                out[r["stage"]] = r
             self._committed = out
         return dict(self._committed)
 
     def _commit(self, stage: str, path: str, fmt: str, rows: int) -> None:
         committed = self.committed()
-        record = (self.run_id, stage, path, fmt, rows, _now())
-        (
-            self.spark.createDataFrame([record], LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.root}/_log")
-        )
-        committed[stage] = dict(zip(LOG_SCHEMA.fieldNames(), record))
+        record = dict(zip(LOG_FIELDS, (self.run_id, stage, path, fmt, rows, _now())))
+        fs, log = pafs.FileSystem.from_uri(f"{self.root}/_log")
+        fs.create_dir(log, recursive=True)
+        name = f"{record['committed_at']}-{stage}.json"
+        payload = json.dumps(record).encode("utf-8")
+        if isinstance(fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
+            tmp = f"{log}/.{name}.{uuid.uuid4().hex[:8]}"
+            with fs.open_output_stream(tmp) as f:
+                f.write(payload)
+            fs.move(tmp, f"{log}/{name}")
+        else:
+            with fs.open_output_stream(f"{log}/{name}") as f:
+                f.write(payload)
+        committed[stage] = record
         self._committed = committed
 
+    def _attempt(self, stage: str) -> str:
+        return f"{self.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
+
     def write(self, stage: str, df: DataFrame) -> DataFrame:
-        """Write a stage table into a fresh folder, commit it and return it as stored."""
-        path = f"{self.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        stored = self.spark.read.parquet(path)
-        self._commit(stage, path, "parquet", stored.count())
-        return stored
-
-    def write_csv(
-        self, stage: str, df: DataFrame, single_file: bool = False
-    ) -> str:
+        """Write a stage table into a fresh folder, commit it and return it as stored.
+
+        The row count for the commit record is observed while writing, so the table is
+        not read again to count it."""
+        path = self._attempt(stage)
+        rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        self._commit(stage, path, "parquet", int(rows.get["n"]))
+        return self.spark.read.parquet(path)
+
+    def write_csv(self, stage: str, df: DataFrame, single_file: bool = False) -> str:
         """Write a headed CSV export into a fresh folder and commit it; returns its folder."""
         from arealens.sources.csv_io import export_csv
 
-        path = f"{self.root}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
-        export_csv(df, path, single_file=single_file)
-        self._commit(stage, path, "csv", -1)
+        path = self._attempt(stage)
+        rows = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        export_csv(df.observe(rows, F.count(F.lit(1)).alias("n")), path, single_file=single_file)
+        self._commit(stage, path, "csv", int(rows.get["n"]))
         return path
 
     def read(self, stage: str, schema: T.StructType | None = None) -> DataFrame:
