@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arealens.config import GrowthParams
 from arealens.functions import guarded_cagr, round_half_even_long, years_before
+from arealens.operators.aggregates import exact_median
 
 
 def recent_window(as_of: dt.date, g: GrowthParams = GrowthParams()) -> Column:
@@ -24,23 +25,34 @@ def base_window(as_of: dt.date, g: GrowthParams = GrowthParams()) -> Column:
     )
 
 
+def _windowed(staged: DataFrame, as_of: dt.date, g: GrowthParams) -> DataFrame:
+    label = F.when(recent_window(as_of, g), "recent").when(base_window(as_of, g), "base")
+    return staged.select("suburb_id", label.alias("window"), "price").where(F.col("window").isNotNull())
+
+
+def window_medians(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
+    """Exact median price and count per suburb and window ('recent' or 'base'), from a
+    price histogram so a suburb holding many sales does not land in one task."""
+    med = exact_median(_windowed(staged, as_of, g), ["suburb_id", "window"], "price", "median_price", "n_sales")
+    return med.select("suburb_id", "window", "median_price", F.col("n_sales").cast("long").alias("n_sales"))
+
+
 def price_growth(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
     """One row per suburb with a recent sale: recent median and count, base count (NULL
     when zero) and the guarded growth rate.
 
-    Both windows come from one scan and one shuffle by suburb, using conditional
-    aggregates. The exact median keeps a value-to-count map per suburb, merged
-    partially on the map side."""
-    recent = recent_window(as_of, g)
-    base = base_window(as_of, g)
+    Both windows come from one scan of the staged sales; the exact medians come from a
+    histogram of (suburb, window, price) counts."""
+    med = window_medians(staged, as_of, g)
+    recent = F.col("window") == "recent"
+    base = F.col("window") == "base"
     agg = (
-        staged.where(recent | base)
-        .groupBy("suburb_id")
+        med.groupBy("suburb_id")
         .agg(
-            F.median(F.when(recent, F.col("price"))).alias("p_now"),
-            F.count_if(recent).alias("n_now"),
-            F.median(F.when(base, F.col("price"))).alias("p_base"),
-            F.count_if(base).alias("n_base"),
+            F.max(F.when(recent, F.col("median_price"))).alias("p_now"),
+            F.max(F.when(recent, F.col("n_sales"))).alias("n_now"),
+            F.max(F.when(base, F.col("median_price"))).alias("p_base"),
+            F.max(F.when(base, F.col("n_sales"))).alias("n_base"),
         )
         .where(F.col("n_now") > 0)
     )
@@ -48,41 +60,25 @@ def price_growth(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthPara
         "suburb_id",
         F.col("p_now").cast("double").alias("median_sale_price_12m"),
         F.col("n_now").cast("long").alias("n_sales_12m"),
-        F.when(F.col("n_base") > 0, F.col("n_base")).cast("long").alias("n_sales_5yr_ago"),
+        F.col("n_base").cast("long").alias("n_sales_5yr_ago"),
         guarded_cagr("p_now", "p_base", "n_now", "n_base", g.exponent_years, g.min_sales).alias(
             "price_5yr_cagr"
         ),
     )
 
 
-def window_medians(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
-    """Median price and count per suburb and window ('recent' or 'base')."""
-    label = F.when(recent_window(as_of, g), "recent").when(base_window(as_of, g), "base")
-    return (
-        staged.select("suburb_id", label.alias("window"), "price")
-        .where(F.col("window").isNotNull())
-        .groupBy("suburb_id", "window")
-        .agg(
-            F.median("price").cast("double").alias("median_price"),
-            F.count(F.lit(1)).alias("n_sales"),
-        )
-    )
-
-
 def sales_activity(
     staged: DataFrame, as_of: dt.date, min_sales: int = 5, g: GrowthParams = GrowthParams()
 ) -> DataFrame:
     """Per exact suburb name over the recent window: count, median rounded half to even,
     and latest sale date; names with fewer than `min_sales` recent sales are dropped."""
-    return (
-        staged.where(recent_window(as_of, g))
-        .groupBy("suburb_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_sales"),
-            round_half_even_long(F.median("price")).alias("median_12m"),
-            F.max("contract_date").cast("date").alias("latest_sale"),
-        )
-        .where(F.col("n_sales") >= min_sales)
+    recent = staged.where(recent_window(as_of, g)).select("suburb_name", "price", "contract_date")
+    med = exact_median(recent, ["suburb_name"], "price", "median_price", "n_sales", maxima=["contract_date"])
+    return med.where(F.col("n_sales") >= min_sales).select(
+        "suburb_name",
+        F.col("n_sales").cast("long").alias("n_sales"),
+        round_half_even_long("median_price").alias("median_12m"),
+        F.col("contract_date").cast("date").alias("latest_sale"),
     )
 
 

@@ -164,3 +164,13 @@ def test_round_half_away(spark, value, places, expected):
 def test_fact_params_defaults():
     p = FactParams()
     assert (p.budget, p.clip_low, p.clip_high) == (1_200_000.0, 0.01, 0.99)
+
+
+def test_exact_median_from_histogram(spark):
+    from arealens.operators.aggregates import exact_median
+
+    rows = [("a", v) for v in (2000, 3000, 5000, 9000)] + [("b", 7), ("b", None), ("c", None)]
+    rows += [("hot", v) for v in [1, 1, 1, 2, 3, 3, 100]]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r["k"]: (r["median"], r["n"]) for r in exact_median(df, ["k"], "v").collect()}
+    assert got == {"a": (4000.0, 4), "b": (7.0, 2), "c": (None, 1), "hot": (2.0, 7)}

@@ -33,7 +33,7 @@ def test_growth_scans_sales_once(spark):
     p = memory_pipeline(spark, data_dir("sf0.01"))
     plan = plan_of(p.growth)
     assert plan.count("property_sales.parquet") == 1
-    assert "ObjectHashAggregate" in plan  # partial exact medians before the shuffle
+    assert "HashAggregate" in plan  # a partial histogram of prices before the shuffle
 
 
 def test_fact_has_no_python(spark):
