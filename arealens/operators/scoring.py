@@ -40,11 +40,45 @@ def competition_rank(score: str, *partition: str) -> Column:
     """1 + number of rows (in the partition) with a strictly greater score: 1, 1, 3.
 
     Without a partition the window runs in one task; that is meant for suburb-grain
-    tables only."""
+    tables only (see `with_global_rank` for larger ones)."""
     w = Window.partitionBy(*partition).orderBy(F.col(score).desc_nulls_last())
     return F.rank().over(w).cast("long")
 
 
+# Largest table ranked by one window in one task; beyond it ranks come from buckets.
+MAX_SINGLE_TASK_RANK_ROWS = 5_000_000
+RANK_BUCKETS = 1_000
+
+
+def with_global_rank(df: DataFrame, score: str, name: str = "rank", buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Add the whole-table competition rank of a non-NULL score, computed in parallel.
+
+    Approximate quantiles of the score give `buckets - 1` cut points; equal scores
+    always fall in the same bucket and buckets follow score order. Each bucket is
+    ranked by its own window, and the rows of all higher buckets, one small table of
+    at most `buckets` rows, are added as an offset. The result is exact."""
+    cuts = df.select(
+        F.percentile_approx(score, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")
+    ).scalar()
+    s = F.col(score)
+    # Bound as a column first: a subquery may not sit inside a higher-order function.
+    bucketed = (
+        df.withColumn("_cuts", F.array_distinct(cuts))
+        .withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < s)))
+        .drop("_cuts")
+    )
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_rows"))
+    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # At most `buckets` rows, so one window task and a broadcast are bounded.
+    offsets = sizes.select("_b", F.coalesce(F.sum("_rows").over(higher), F.lit(0)).alias("_offset"))
+    local = F.rank().over(Window.partitionBy("_b").orderBy(s.desc()))
+    return (
+        bucketed.join(F.broadcast(offsets), "_b")
+        .withColumn(name, (F.col("_offset") + local).cast("long"))
+        .drop("_b", "_offset")
+    )
+
+
 def passes_filters(
     under_budget: bool | Column, budget: float | Column, min_pop: float | Column
 ) -> Column:
@@ -63,10 +97,14 @@ def top_by(df: DataFrame, score: str, k: int, tie: str = "suburb_id") -> DataFra
 
 
 def ranked(fact: DataFrame, weights: Weights = Weights()) -> DataFrame:
-    """The fact with `composite` and its whole-fact `rank`, before any filter."""
-    return fact.withColumn("composite", composite_score(weights)).withColumn(
-        "rank", competition_rank("composite")
-    )
+    """The fact with `composite` and its whole-fact `rank`, before any filter.
+
+    The fact is at suburb grain, so its row count is checked and one window ranks it;
+    a larger table is ranked in parallel by `with_global_rank`."""
+    scored = fact.withColumn("composite", composite_score(weights))
+    if scored.count() <= MAX_SINGLE_TASK_RANK_ROWS:
+        return scored.withColumn("rank", competition_rank("composite"))
+    return with_global_rank(scored, "composite")
 
 
 def filtered(ranked_fact: DataFrame, s: ShortlistParams = ShortlistParams()) -> DataFrame:

@@ -174,3 +174,21 @@ def test_exact_median_from_histogram(spark):
     df = spark.createDataFrame(rows, "k string, v long")
     got = {r["k"]: (r["median"], r["n"]) for r in exact_median(df, ["k"], "v").collect()}
     assert got == {"a": (4000.0, 4), "b": (7.0, 2), "c": (None, 1), "hot": (2.0, 7)}
+
+
+def test_bucketed_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    from arealens.operators.scoring import with_global_rank
+
+    # Many ties and a hot value holding a third of the rows.
+    df = spark.range(3000).select(
+        F.col("id").alias("i"),
+        F.when(F.col("id") % 3 == 0, F.lit(50.0)).otherwise(F.floor(F.sin(F.col("id")) * 40)).alias("s"),
+    )
+    got = {r["i"]: r["rank"] for r in with_global_rank(df, "s", buckets=16).collect()}
+    want = {
+        r["i"]: r["rank"]
+        for r in df.withColumn("rank", F.rank().over(Window.orderBy(F.col("s").desc()))).collect()
+    }
+    assert got == want
