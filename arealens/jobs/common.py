@@ -26,6 +26,12 @@ def stored_pipeline(
     return AreaPipeline(spark, tables_dir, params, run)
 
 
+def store_report(pipe: AreaPipeline, name: str, build) -> None:
+    """Store a report table in the pipeline's run unless the run already has it."""
+    if pipe.run is not None and name not in pipe.run.committed():
+        pipe.run.write(name, build())
+
+
 def memory_pipeline(
     spark: SparkSession, tables_dir: str, params: PipelineParams = PipelineParams()
 ) -> AreaPipeline:

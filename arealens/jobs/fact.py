@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams
-from arealens.jobs.common import memory_pipeline, stored_pipeline
+from arealens.jobs.common import memory_pipeline, store_report, stored_pipeline
 from arealens.jobs.staging import (
     CENSUS_MEDIANS_SQL,
     CENSUS_POPULATION_SQL,
@@ -21,8 +21,10 @@ from arealens.jobs.staging import (
 )
 from arealens.operators.stats import column_coverage
 from arealens.plans.dimension import in_state
-from arealens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, RAW_PILLARS, NORM_PILLARS
+from arealens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, NORM_PILLARS, RAW_PILLARS
+from arealens.plans.offences import match_summary
 from arealens.plans.pipeline import AreaPipeline
+from arealens.plans.quality import dropped_suburbs_report, sales_staging_report
 from arealens.plans.sales import valid_sales
 from arealens.sources.csv_io import read_csv_typed
 from arealens.sources.store import StageStore
@@ -153,12 +155,21 @@ def refresh(
     run_id: str | None = None,
 ) -> AreaPipeline:
     """Run (or resume) every stage into one run of the store, then store the headed CSV
-    export of the fact. Passing the `run_id` of a stopped run resumes it: committed
-    stages are read back, the rest are rebuilt from the committed ones."""
+    export of the fact and the run's reports: staged-sales counts, offence matches,
+    fact column coverage, dropped suburbs and row counts per stage. Passing the
+    `run_id` of a stopped run resumes it: committed stages and reports are read back,
+    the rest are rebuilt from the committed ones."""
     pipe = stored_pipeline(spark, tables_dir, params, store, run_id)
     fact = pipe.build_all()
     if "fact_csv" not in pipe.run.committed():
         pipe.run.write_csv("fact_csv", fact.select(*FACT_COLUMNS), single_file=True)
+    store_report(
+        pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, pipe.staged_sales)
+    )
+    store_report(pipe, "report_offence_match", lambda: match_summary(pipe.offences))
+    store_report(pipe, "report_fact_coverage", lambda: column_coverage(fact, FACT_COLUMNS))
+    store_report(pipe, "report_dropped_suburbs", lambda: dropped_suburbs_report(pipe.dimension, fact))
+    store_report(pipe, "report_stage_row_counts", lambda: stage_row_counts_of(pipe))
     return pipe
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams
 from arealens.functions.text import WHITESPACE
-from arealens.jobs.common import stored_pipeline
+from arealens.jobs.common import store_report, stored_pipeline
+from arealens.plans.offences import match_summary
+from arealens.plans.quality import sales_staging_report
 from arealens.sources.store import StageStore
 
 # The white-space set as a DuckDB expression, for trim(text, characters).
@@ -165,9 +167,12 @@ def stage_property_sales(
     store: StageStore | None = None,
 ) -> DataFrame:
     """Validate raw sales, attach suburbs by name key, keep the last five years, and write
-    the staged sales as a stage table. The commit records of the run carry the row
-    counts; `sales_validation_counts` and `sales_date_range` report the rest."""
-    return stored_pipeline(spark, tables_dir, _params(as_of), store).staged_sales
+    the staged sales as a stage table, with a report of raw, valid and staged record
+    counts and the valid contract-date range beside it in the same run."""
+    pipe = stored_pipeline(spark, tables_dir, _params(as_of), store)
+    staged = pipe.staged_sales
+    store_report(pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, staged))
+    return staged
 
 
 def stage_census_population(
@@ -187,8 +192,12 @@ def stage_census_medians(
 def stage_offence_rates(
     spark: SparkSession, tables_dir: str, store: StageStore | None = None
 ) -> DataFrame:
-    """Write latest-year offences and per-1000 rates per in-scope suburb."""
-    return stored_pipeline(spark, tables_dir, store=store).offences
+    """Write latest-year offences and per-1000 rates per in-scope suburb, with a report
+    of rows, matched, rated and suppressed suburbs beside it in the same run."""
+    pipe = stored_pipeline(spark, tables_dir, store=store)
+    rates = pipe.offences
+    store_report(pipe, "report_offence_match", lambda: match_summary(rates))
+    return rates
 
 
 def stage_commute_estimates(

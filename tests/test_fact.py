@@ -87,3 +87,22 @@ def test_refresh_resumes_after_stop(spark, store, sf001):
     after = store.run(stopped.run.run_id).committed()
     assert after["stg_vg_sales"]["path"] == committed["stg_vg_sales"]["path"]
     assert set(after) == set(committed)
+
+
+def test_refresh_stores_reports(spark, store, sf001):
+    from arealens.jobs.staging import STAGED_SALES_SQL, VALID_SALES_SQL
+
+    run = fact_jobs.refresh(spark, sf001, store=store).run
+    con = duck_connection(sf001)
+    check_against_sql(run.read("report_stage_row_counts"), con, fact_jobs.STAGE_ROW_COUNTS_SQL)
+    check_against_sql(run.read("report_fact_coverage"), con, fact_jobs.FACT_COVERAGE_SQL)
+    sales_sql = f"""
+        SELECT (SELECT count(*) FROM property_sales) AS raw_records,
+               (SELECT count(*) FROM ({VALID_SALES_SQL}) v) AS valid_records,
+               (SELECT count(*) FROM ({STAGED_SALES_SQL}) s) AS staged_records,
+               (SELECT min(sale_date) FROM ({VALID_SALES_SQL}) v) AS first_valid_date,
+               (SELECT max(sale_date) FROM ({VALID_SALES_SQL}) v) AS last_valid_date"""
+    check_against_sql(run.read("report_sales_staging"), con, sales_sql)
+    dropped = run.read("report_dropped_suburbs").first()
+    assert dropped["in_scope"] - dropped["fact_rows"] == dropped["dropped_suburbs"]
+    assert run.committed()["fact_csv"]["rows"] == dropped["fact_rows"]
