@@ -27,8 +27,10 @@ from arealens.jobs.staging import (
     OFFENCE_TOTALS_SQL,
     ONE_YEAR_BEFORE_AS_OF_SQL,
     PARSED_SALES_SQL,
+    ROW_SUM_SQL,
     STAGED_SALES_SQL,
     VALID_SALES_SQL,
+    WHITESPACE_SQL,
 )
 from arealens.plans import census, commute, growth, offences, sales
 from arealens.plans.dimension import DIMENSION_COLUMNS
@@ -314,6 +316,26 @@ def highest_offence_rate_suburbs(spark: SparkSession, tables_dir: str, k: int =
     return _rate_list(spark, tables_dir, False, k)
 
 
+OFFENCE_CATEGORY_BREAKDOWN_SQL = f"""
+WITH ct AS (
+  SELECT lower(trim(suburb, {WHITESPACE_SQL})) AS suburb_key, offence_category,
+         CAST(SUM({ROW_SUM_SQL}) AS BIGINT) AS offences_12mo
+  FROM offence_months WHERE suburb IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.suburb_id, d.suburb_name, ct.offence_category, ct.offences_12mo,
+       CASE WHEN sum(ct.offences_12mo) OVER (PARTITION BY d.suburb_id) <> 0
+            THEN CAST(ct.offences_12mo AS DOUBLE)
+                 / CAST(sum(ct.offences_12mo) OVER (PARTITION BY d.suburb_id) AS DOUBLE) END AS share
+FROM ({DIMENSION_SQL}) d JOIN ct ON ct.suburb_key = d.suburb_name_norm
+"""
+
+
+def offence_category_breakdown(spark: SparkSession, tables_dir: str, p: OffenceParams = OffenceParams()) -> DataFrame:
+    """Latest-year offences per in-scope suburb and offence category, with shares."""
+    pipe = _pipe(spark, tables_dir)
+    return offences.category_breakdown(pipe.raw.offence_months, pipe.dimension, p)
+
+
 def latest_offence_months(
     spark: SparkSession, tables_dir: str, n_labels: int = 3, n: int = 12
 ) -> DataFrame:

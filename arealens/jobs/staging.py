@@ -93,13 +93,13 @@ _LATEST_MONTHS = (
     "jan_2025", "feb_2025", "mar_2025", "apr_2025", "may_2025", "jun_2025",
     "jul_2025", "aug_2025", "sep_2025", "oct_2025", "nov_2025", "dec_2025",
 )
-_ROW_SUM_SQL = " + ".join(f"coalesce({m}, 0)" for m in _LATEST_MONTHS)
+ROW_SUM_SQL = " + ".join(f"coalesce({m}, 0)" for m in _LATEST_MONTHS)
 
 # Offence totals per normalised name over the latest twelve months.
 OFFENCE_TOTALS_SQL = f"""
 SELECT lower(trim(suburb, {WHITESPACE_SQL})) AS suburb_key,
        COUNT(*) AS n_rows,
-       CAST(SUM({_ROW_SUM_SQL}) AS BIGINT) AS offences_12mo
+       CAST(SUM({ROW_SUM_SQL}) AS BIGINT) AS offences_12mo
 FROM offence_months
 WHERE suburb IS NOT NULL
 GROUP BY 1

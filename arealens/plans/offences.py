@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealens.config import OffenceParams
@@ -39,6 +39,35 @@ def offence_totals(wide: DataFrame, p: OffenceParams = OffenceParams()) -> DataF
     )
 
 
+def category_breakdown(wide: DataFrame, dim: DataFrame, p: OffenceParams = OffenceParams()) -> DataFrame:
+    """Latest-year offences per in-scope suburb and offence category, matched by name key
+    as the offence stage is, with each category's share of the suburb's total (NULL when
+    the total is 0). The share's window holds one suburb's categories only."""
+    name, category = wide.columns[0], wide.columns[1]
+    months = trailing_period_columns(wide, p.n_labels, p.months)
+    totals = (
+        wide.where(F.col(name).isNotNull())
+        .select(
+            simple_name_key(name, null_as_empty=False).alias("suburb_key"),
+            F.col(category).alias("offence_category"),
+            row_sum(months).alias("offences"),
+        )
+        .groupBy("suburb_key", "offence_category")
+        .agg(F.sum("offences").cast("long").alias("offences_12mo"))
+    )
+    joined = dim.select("suburb_id", "suburb_name", F.col("suburb_name_norm").alias("suburb_key")).join(
+        totals, "suburb_key"
+    )
+    suburb_total = F.sum("offences_12mo").over(Window.partitionBy("suburb_id"))
+    return joined.select(
+        "suburb_id",
+        "suburb_name",
+        "offence_category",
+        "offences_12mo",
+        F.when(suburb_total != 0, F.col("offences_12mo") / suburb_total).alias("share"),
+    )
+
+
 def stage_offences(
     totals: DataFrame, dim: DataFrame, population: DataFrame, p: OffenceParams = OffenceParams()
 ) -> DataFrame:

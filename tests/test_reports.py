@@ -27,6 +27,7 @@ CASES = [
     (reports.lowest_offence_rate_suburbs, reports.LOWEST_OFFENCE_RATE_SQL),
     (reports.highest_offence_rate_suburbs, reports.HIGHEST_OFFENCE_RATE_SQL),
     (reports.latest_offence_months, reports.LATEST_OFFENCE_MONTHS_SQL),
+    (reports.offence_category_breakdown, reports.OFFENCE_CATEGORY_BREAKDOWN_SQL),
     (reports.dimension_key_collisions, reports.DIMENSION_KEY_COLLISIONS_SQL),
     (reports.dimension_sorted_sample, reports.DIMENSION_SORTED_SAMPLE_SQL),
     (reports.suburb_name_search, reports.SUBURB_NAME_SEARCH_SQL),
