@@ -169,19 +169,33 @@ def refresh(
     store_report(pipe, "report_offence_match", lambda: match_summary(pipe.offences))
     store_report(pipe, "report_fact_coverage", lambda: column_coverage(fact, FACT_COLUMNS))
     store_report(pipe, "report_dropped_suburbs", lambda: dropped_suburbs_report(pipe.dimension, fact))
-    store_report(pipe, "report_stage_row_counts", lambda: stage_row_counts_of(pipe))
+    store_report(
+        pipe, "report_stage_row_counts", lambda: stage_row_counts_of(pipe, pipe.run.read("report_sales_staging"))
+    )
     return pipe
 
 
-def stage_row_counts_of(pipe: AreaPipeline) -> DataFrame:
-    """Row counts at each stage as (stage, n), computed in one job of one-row aggregates."""
+def stage_row_counts_of(pipe: AreaPipeline, sales_report: DataFrame | None = None) -> DataFrame:
+    """Row counts at each stage as (stage, n), computed in one job of one-row aggregates.
+
+    A stored sales staging report, when given, supplies the raw and valid sales counts so
+    the raw sales are not parsed a second time."""
     raw = pipe.raw
+    if sales_report is None:
+        sales_counts = [
+            _count("raw_sales", raw.property_sales),
+            _count("valid_sales", valid_sales(raw.property_sales, pipe.params.sales)),
+        ]
+    else:
+        sales_counts = [
+            sales_report.select(F.lit("raw_sales").alias("stage"), F.col("raw_records").alias("n")),
+            sales_report.select(F.lit("valid_sales").alias("stage"), F.col("valid_records").alias("n")),
+        ]
     counts = [
         _count("all_shapes", raw.area_shapes),
         _count("in_state", in_state(raw.area_shapes, pipe.params.region)),
         _count("in_box", pipe.dimension),
-        _count("raw_sales", raw.property_sales),
-        _count("valid_sales", valid_sales(raw.property_sales, pipe.params.sales)),
+        *sales_counts,
         _count("staged_sales", pipe.staged_sales),
         _count("census_g01_rows", raw.census_g01),
         _count("census_g02_rows", raw.census_g02),
