@@ -66,12 +66,17 @@ def _composites(w: np.ndarray, pillars: np.ndarray) -> np.ndarray:
 
 
 def _ranks(c: np.ndarray) -> np.ndarray:
-    """1 + number of entries in the same row with a strictly greater value."""
-    neg = -c
-    srt = np.sort(neg, axis=1)
+    """1 + number of entries in the same row with a strictly greater value, for every
+    entry at once: sort each row descending, give each run of equal values the position
+    where it starts, and scatter those positions back."""
+    order = np.argsort(-c, axis=1, kind="stable")
+    srt = np.take_along_axis(c, order, axis=1)
+    idx = np.broadcast_to(np.arange(c.shape[1]), c.shape)
+    starts = np.ones(c.shape, dtype=bool)
+    starts[:, 1:] = srt[:, 1:] != srt[:, :-1]
+    first = np.maximum.accumulate(np.where(starts, idx, 0), axis=1)
     out = np.empty(c.shape, dtype=np.int64)
-    for i in range(c.shape[0]):
-        out[i] = np.searchsorted(srt[i], neg[i], side="left") + 1
+    np.put_along_axis(out, order, first + 1, axis=1)
     return out
 
 
@@ -150,23 +155,24 @@ def _topk_kernel(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
             s = settings.iloc[lo:hi]
             c = _composites(_weights(s), fa["pillars"])
             top, n_top = _top_positions(c, _passes(s, fa), k)
-            neg_sorted = np.sort(-c, axis=1)
-            sid = s["scenario_id"].astype("int64").to_numpy()
-            for i in range(len(s)):
-                sel = top[i, : n_top[i]]
-                comp = c[i, sel]
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "scenario_id": sid[i],
-                            "position": np.arange(1, len(sel) + 1, dtype=np.int64),
-                            "suburb_id": fa["ids"][sel],
-                            "suburb_name": fa["names"][sel],
-                            "composite": comp,
-                            "rank": np.searchsorted(neg_sorted[i], -comp, side="left") + 1,
-                        }
-                    )
+            comp = np.take_along_axis(c, top, axis=1)
+            # Whole-fact rank of each chosen suburb: 1 + entries of its row above it.
+            rank = (c[:, None, :] > comp[:, :, None]).sum(axis=2) + 1
+            pos = np.broadcast_to(np.arange(1, top.shape[1] + 1), top.shape)
+            keep = pos <= n_top[:, None]
+            sid = np.broadcast_to(s["scenario_id"].astype("int64").to_numpy()[:, None], top.shape)
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "scenario_id": sid[keep],
+                        "position": pos[keep].astype(np.int64),
+                        "suburb_id": fa["ids"][top[keep]],
+                        "suburb_name": fa["names"][top[keep]],
+                        "composite": comp[keep],
+                        "rank": rank[keep].astype(np.int64),
+                    }
                 )
+            )
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
 
     return run

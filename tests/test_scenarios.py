@@ -50,3 +50,18 @@ def test_grid_is_complete(spark):
     zero = grid.where("w_aff = 0 and w_com = 0 and w_lif = 0 and w_gro = 0").count()
     assert zero == 1
     assert grid.agg({"w_aff": "max"}).first()[0] == 1.0
+
+
+def test_kernels_match_brute_force():
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    for _ in range(300):
+        c = rng.integers(0, 5, size=(4, 9)).astype(float)
+        want = np.array([[1 + (row > v).sum() for v in row] for row in c])
+        assert (scen_ops._ranks(c) == want).all()
+        ok = rng.random((4, 9)) > 0.3
+        top, n = scen_ops._top_positions(c, ok, 3)
+        for i in range(4):
+            best = sorted((j for j in range(9) if ok[i, j]), key=lambda j: (-c[i, j], j))[:3]
+            assert list(top[i, : n[i]]) == best
