@@ -67,7 +67,3 @@ def years_before(as_of: dt.date, years: int) -> Column:
     """as_of minus whole calendar years as a zone-less midnight timestamp; 29 February
     falls back to 28 February."""
     return F.add_months(F.lit(as_of), -12 * years).cast("timestamp_ntz")
-
-
-def as_date_literal(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

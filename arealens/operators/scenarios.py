@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from arealens.config import PILLARS, ShortlistParams
 from arealens.operators.scoring import MIN_WEIGHT_SUM, competition_rank, composite_score, passes_filters
 
-SETTING_COLUMNS = ("scenario_id", "w_aff", "w_com", "w_lif", "w_gro", "under_budget", "budget", "min_pop")
 FACT_INPUT_COLUMNS = ("suburb_id", "suburb_name", *PILLARS, "median_sale_price_12m", "total_pop")
 
 # Largest fact scored inside one task; a country has about 15,000 suburbs.

@@ -17,19 +17,6 @@ from arealens.plans import census, commute, dimension, fact, growth, offences, s
 from arealens.sources.store import StageRun, ensure_checkpoint_dir
 from arealens.sources.tables import RawTables
 
-# Stored stages in dependency order, with the fact last.
-STAGES = (
-    "dim_suburb",
-    "stg_vg_sales",
-    "stg_census_g01",
-    "stg_census_g02",
-    "stg_crime",
-    "stg_commute",
-    "stg_sales_agg",
-    "fact_suburb_metrics",
-)
-
-
 class AreaPipeline:
     """Lazily built stages of one refresh, keyed by stage name."""
 

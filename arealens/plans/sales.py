@@ -22,17 +22,6 @@ from arealens.sources.tables import PROPERTY_SALES_COLUMNS
 
 # Validation outcomes, in the order they are tested; a record gets the first that applies.
 STATUSES = ("not_residential", "bad_price", "bad_date", "unmatched", "too_old", "staged")
-REJECT_STATUSES = STATUSES[:3]
-
-STAGED_COLUMNS = (
-    "suburb_id",
-    "suburb_name",
-    "vg_locality",
-    "postcode",
-    "contract_date",
-    "price",
-    "purpose",
-)
 
 
 def parsed_price() -> Column:
