@@ -1,4 +1,4 @@
-"""Parameters of the scoring pipeline, with the defaults the published scorecard uses.
+"""Parameters of the scoring pipeline and their default values.
 
 Every constant the pipeline depends on lives here as a frozen dataclass field, so a
 job can be re-run for another region, budget or date without touching code.
@@ -95,7 +95,7 @@ class FactParams:
     clip_high: float = 0.99
 
 
-# Date the published fact is computed for; jobs take it as an argument and never read the clock.
+# Default reporting date; jobs take it as an argument and never read the clock.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
 # Pillar columns in the order composites sum them.

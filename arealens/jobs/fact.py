@@ -229,9 +229,9 @@ def build_suburb_fact(
     as_of: dt.date = DEFAULT_AS_OF,
     store: StageStore | None = None,
 ) -> DataFrame:
-    """Build every stage, store the fact and its single headed CSV export, and return the
-    stored fact. `fact_column_coverage` and `stage_row_counts` report coverage and the
-    number of suburbs dropped for lack of recent sales."""
+    """Build every stage, store the fact, its single headed CSV export and the run's
+    reports (column coverage, suburbs dropped for lack of recent sales, row counts per
+    stage), and return the stored fact."""
     return refresh(spark, tables_dir, _params(as_of), store).fact
 
 
