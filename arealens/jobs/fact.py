@@ -176,11 +176,20 @@ def refresh(
 
 
 def stage_row_counts_of(pipe: AreaPipeline, sales_report: DataFrame | None = None) -> DataFrame:
-    """Row counts at each stage as (stage, n), computed in one job of one-row aggregates.
+    """Row counts at each stage as (stage, n), as one union of one-row aggregates.
 
-    A stored sales staging report, when given, supplies the raw and valid sales counts so
-    the raw sales are not parsed a second time."""
+    Stages already committed in the pipeline's run take their row count from the commit
+    record instead of being read again, and a stored sales staging report, when given,
+    supplies the raw and valid sales counts so the raw sales are not parsed twice."""
     raw = pipe.raw
+    committed = pipe.run.committed() if pipe.run is not None else {}
+
+    def count_of(label: str, stage: str, frame) -> DataFrame:
+        rec = committed.get(stage)
+        if rec is not None and rec.get("rows", -1) >= 0:
+            return pipe.spark.range(1).select(F.lit(label).alias("stage"), F.lit(rec["rows"]).cast("long").alias("n"))
+        return _count(label, frame())
+
     if sales_report is None:
         sales_counts = [
             _count("raw_sales", raw.property_sales),
@@ -191,31 +200,33 @@ def stage_row_counts_of(pipe: AreaPipeline, sales_report: DataFrame | None = Non
             sales_report.select(F.lit("raw_sales").alias("stage"), F.col("raw_records").alias("n")),
             sales_report.select(F.lit("valid_sales").alias("stage"), F.col("valid_records").alias("n")),
         ]
+    in_box = count_of("in_box", "dim_suburb", lambda: pipe.dimension)
+    fact_rows = count_of("fact_rows", "fact_suburb_metrics", lambda: pipe.fact)
+    dropped = in_box.select(
+        F.lit("dropped_suburbs").alias("stage"), (F.col("n") - fact_rows.select("n").scalar()).alias("n")
+    )
     counts = [
         _count("all_shapes", raw.area_shapes),
         _count("in_state", in_state(raw.area_shapes, pipe.params.region)),
-        _count("in_box", pipe.dimension),
+        in_box,
         *sales_counts,
-        _count("staged_sales", pipe.staged_sales),
+        count_of("staged_sales", "stg_vg_sales", lambda: pipe.staged_sales),
         _count("census_g01_rows", raw.census_g01),
         _count("census_g02_rows", raw.census_g02),
-        _count("population_matched", pipe.population),
-        _count("medians_matched", pipe.medians),
+        count_of("population_matched", "stg_census_g01", lambda: pipe.population),
+        count_of("medians_matched", "stg_census_g02", lambda: pipe.medians),
         _count("offence_rows", raw.offence_months),
         pipe.offences.agg(F.count("offences_12mo").alias("n")).select(
             F.lit("offence_matched").alias("stage"), "n"
         ),
-        _count("commute_rows", pipe.commute),
-        _count("priced_suburbs", pipe.growth),
-        _count("fact_rows", pipe.fact),
+        count_of("commute_rows", "stg_commute", lambda: pipe.commute),
+        count_of("priced_suburbs", "stg_sales_agg", lambda: pipe.growth),
+        fact_rows,
+        dropped,
     ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    dropped = out.where(F.col("stage").isin("in_box", "fact_rows")).agg(
-        F.sum(F.when(F.col("stage") == "in_box", F.col("n")).otherwise(-F.col("n"))).alias("n")
-    )
-    out = out.unionByName(dropped.select(F.lit("dropped_suburbs").alias("stage"), "n"))
     return out.select("stage", F.col("n").cast("long").alias("n"))
 
 
