@@ -20,7 +20,7 @@ from arealens.jobs.staging import (
     VALID_SALES_SQL,
 )
 from arealens.operators.stats import column_coverage
-from arealens.plans.dimension import in_state
+from arealens.plans.dimension import in_state_condition
 from arealens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, NORM_PILLARS, RAW_PILLARS
 from arealens.plans.offences import match_summary
 from arealens.plans.pipeline import AreaPipeline
@@ -205,9 +205,13 @@ def stage_row_counts_of(pipe: AreaPipeline, sales_report: DataFrame | None = Non
     dropped = in_box.select(
         F.lit("dropped_suburbs").alias("stage"), (F.col("n") - fact_rows.select("n").scalar()).alias("n")
     )
+    # Both boundary counts come from one pass over the shapes.
+    shapes = raw.area_shapes.agg(
+        F.count(F.lit(1)).alias("all_shapes"),
+        F.count_if(in_state_condition(pipe.params.region)).alias("in_state"),
+    ).unpivot([], ["all_shapes", "in_state"], "stage", "n")
     counts = [
-        _count("all_shapes", raw.area_shapes),
-        _count("in_state", in_state(raw.area_shapes, pipe.params.region)),
+        shapes,
         in_box,
         *sales_counts,
         count_of("staged_sales", "stg_vg_sales", lambda: pipe.staged_sales),

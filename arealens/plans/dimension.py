@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealens.config import RegionParams
@@ -20,17 +20,27 @@ DIMENSION_COLUMNS = (
 )
 
 
-def with_bounds(shapes: DataFrame) -> DataFrame:
-    """Shapes that have a bounding box (records without geometry have none)."""
+def has_bounds() -> Column:
+    """True for shapes with a whole bounding box (records without geometry have none)."""
     cond = F.lit(True)
     for b in BOUNDS:
         cond = cond & F.col(b).isNotNull()
-    return shapes.where(cond)
+    return cond
+
+
+def in_state_condition(region: RegionParams = RegionParams()) -> Column:
+    """True for shapes with a bounding box whose state code equals the configured one."""
+    return has_bounds() & (F.col("ste_code21") == F.lit(region.state))
+
+
+def with_bounds(shapes: DataFrame) -> DataFrame:
+    """Shapes that have a bounding box."""
+    return shapes.where(has_bounds())
 
 
 def in_state(shapes: DataFrame, region: RegionParams = RegionParams()) -> DataFrame:
     """Shapes with a bounding box whose state code equals the configured one exactly."""
-    return with_bounds(shapes).where(F.col("ste_code21") == F.lit(region.state))
+    return shapes.where(in_state_condition(region))
 
 
 def build_dimension(shapes: DataFrame, region: RegionParams = RegionParams()) -> DataFrame:
