@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Space and the control characters from tab to carriage return.
@@ -49,3 +49,27 @@ def let(value: Column, body) -> Column:
 
 def sha256_hex(text: Column) -> Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def number_within(rows: DataFrame, group: str, order: list[str], name: str, rows_per_task: int = 100_000) -> DataFrame:
+    """Add column `name`, numbering the rows of each `group` from 0 without gaps.
+
+    A group is numbered in parts of about `rows_per_task` rows, each shifted by the rows of
+    the parts before it, so that no task holds a whole group. The part and the place in it
+    depend on the `order` columns only, so a repeated task numbers its rows alike.
+    """
+    parts = rows.count() // rows_per_task + 1
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        parted.groupBy(group, "_part")
+        .agg(F.count("*").alias("n"))
+        .select(group, "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    )
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    return (
+        parted.withColumn("_place", place)
+        .join(starts, [group, "_part"])
+        .withColumn(name, F.col("_start") + F.col("_place") - 1)
+        .drop("_part", "_place", "_start")
+    )

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.llm.common import sha256_hex
+from arealens.llm.decontamination import find_passages, is_contaminated
 from arealens.llm.line_dedup import drop_shared_lines
+from arealens.llm.packing import pack_documents
 from arealens.llm.quality_rules import judge_quality
 from arealens.llm.sharding import shard_by_metadata
+from arealens.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many lines went because an earlier document holds them too."""
     return drop_shared_lines(_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
@@ -32,3 +41,31 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shard_by_metadata(_table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Per document, its bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counted = count_tokens(_table(spark, sf_dir, "documents"), _tokenizer(tokenizer))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, sf_dir, "documents"), _tokenizer(tokenizer))
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many of its words stand in benchmark passages, and in which items."""
+    found = find_passages(F.col("text"), _table(spark, sf_dir, "benchmark"))
+    return (
+        _table(spark, sf_dir, "documents")
+        .select("doc_id", found.alias("found"))
+        .select(
+            "doc_id",
+            "found.n_words",
+            "found.n_hit",
+            F.size("found.items").cast("long").alias("n_items"),
+            sha256_hex(F.array_join("found.items", ",")).alias("items_sha256"),
+            is_contaminated(F.col("found")).alias("contaminated"),
+        )
+    )

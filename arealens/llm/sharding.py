@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealens.llm.common import stored
+from arealens.llm.common import number_within, stored
 
 #: A position along a dimension has 63 bits: 20 of its value, 31 of the text, 12 of the id.
 VALUE_BITS, TEXT_BITS, ID_BITS = 20, 31, 12
@@ -125,25 +125,4 @@ def shard_by_metadata(docs: DataFrame, shards: int = 24, tolerance: float = 0.00
             half = n.shards // 2
             n.low, n.high = Node(half, n.first), Node(n.shards - half, n.first + half)
     placed = rows.withColumn("shard", root.column())
-    return number_within(placed, "shard", "doc_id").select("doc_id", "size", "text_crc32", "shard", "slot")
-
-
-def number_within(rows: DataFrame, group: str, order: str, rows_per_task: int = 100_000) -> DataFrame:
-    """Add `slot`, numbering the rows of each `group` from 0 without gaps.
-
-    A group is numbered in parts of about `rows_per_task` rows, each shifted by the rows of
-    the parts before it, so that no task holds a whole group.
-    """
-    parts = rows.count() // rows_per_task + 1
-    # The part depends on the row's values only, so a repeated task deals rows out alike.
-    parted = rows.withColumn("part", F.pmod(F.xxhash64(order, "size", "text_crc32"), F.lit(parts)))
-    counts = parted.groupBy(group, "part").agg(F.count("*").alias("n"))
-    before = F.expr(f"sum(n) over (partition by {group} order by part rows between unbounded preceding and 1 preceding)")
-    starts = counts.select(group, "part", F.coalesce(before, F.lit(0)).alias("start"))
-    place = F.expr(f"row_number() over (partition by {group}, part order by {order}, size, text_crc32)")
-    return (
-        parted.withColumn("place", place)
-        .join(starts, [group, "part"])
-        .withColumn("slot", F.col("start") + F.col("place") - 1)
-        .drop("part", "place", "start")
-    )
+    return number_within(placed, "shard", ["doc_id", "size", "text_crc32"], "slot").select("doc_id", "size", "text_crc32", "shard", "slot")
