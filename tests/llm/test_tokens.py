@@ -71,10 +71,10 @@ def test_packing_documents(spark, sf001, path, ids):
 
 
 def test_plan_places_every_piece():
-    counts = np.random.default_rng(5).integers(0, 400, 64)
+    # Many short pieces and few long ones, as documents have, so that sequences can be full.
+    lengths = np.random.default_rng(5).lognormal(2, 1, 20_000).astype(int) % 64
+    counts = np.bincount(lengths, minlength=64)
     plan = plan_sequences(counts)
     assert (sum(p * n for p, n in plan) == counts).all()
     assert all(p @ np.arange(1, 65) <= 64 for p, _ in plan)
-    # No plan needs fewer: the volume, and the pieces of which no two fit together.
-    least = max(counts @ np.arange(1, 65) / 64, counts[32:].sum())
-    assert sum(n for _, n in plan) < 1.02 * least + 5
+    assert sum(n for _, n in plan) < 1.01 * (counts @ np.arange(1, 65)) / 64 + 2
