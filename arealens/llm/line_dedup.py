@@ -32,10 +32,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
         F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("copy", F.xxhash64("text"))
+    ).withColumn("copy", F.xxhash64("doc.text"))
+    split = F.split(F.coalesce("doc.text", F.lit("")), "\n")
     lines = stored(
-        rows.select("id", "copy", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+        rows.select("id", "copy", F.posexplode(split).alias("pos", "line"))
         .withColumn("key", line_key(F.col("line")))
         .where(F.char_length("key") >= min_chars)
         .select("id", "copy", "pos", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(1), "key").alias("k2"))
@@ -52,14 +52,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .groupBy("id", "copy")
         .agg(F.collect_set("pos").alias("drops"))
     )
-    split = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("drops"))
     return (
         rows.join(drops, ["id", "copy"], "left")
         .withColumn("lines", split)
         .select(
             "doc",
-            F.when(F.col("drops").isNull(), F.col("text"))
+            F.when(F.col("drops").isNull(), F.coalesce("doc.text", F.lit("")))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
             .alias("text"),
             F.size("lines").cast("long").alias("n_lines"),

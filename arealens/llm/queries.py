@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arealens.llm.common import sha256_hex
 from arealens.llm.decontamination import find_passages, is_contaminated
 from arealens.llm.line_dedup import drop_shared_lines
+from arealens.llm.near_duplicates import near_duplicate_groups
 from arealens.llm.packing import pack_documents
 from arealens.llm.quality_rules import judge_quality
 from arealens.llm.sharding import shard_by_metadata
@@ -69,3 +70,11 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
             is_contaminated(F.col("found")).alias("contaminated"),
         )
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group of near copies by four-word shingles, and whether it stays."""
+    groups = near_duplicate_groups(_table(spark, sf_dir, "documents"), words=4)
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept")
+    )
