@@ -84,20 +84,16 @@ def _similar(words: int, percent: int):
     return F.arrow_udf(compare, "boolean")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of `pairs` whose texts are similar, judged on whole texts."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(
-        nodes.select("node", "node.*")
-        .join(docs.select("id", F.xxhash64("text").alias("copy"), "text"), ["id", "copy"])
-        .dropDuplicates(["id", "copy"])
-        .select("node", "text")
-    )
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return stored(
-        pairs.join(left, "a").join(right, "b").where(_similar(words, percent)(F.col("left"), F.col("right"))).select("a", "b")
-    )
+    similar = _similar(words, percent)(F.col("left"), F.col("right"))
+    return stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
+
+
+def _ordered(one: str, other: str) -> list:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -109,39 +105,52 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     with others but never name a group, unless all its rows lack one; repeated rows stay.
 
     Documents with the same shingles form one node. Bands of minima put nodes into buckets.
-    First every node of a bucket is compared with the least and the greatest node there,
-    which joins nearly all that belongs together. Then only nodes that share a bucket but
-    not yet a group are compared with each other. So a group of many near copies costs
-    comparisons in proportion to its size, and no candidate pair that could matter is left.
+    First every node is compared with the most central node of each of its buckets, the one
+    that meets most others over all bands; this joins nearly all that belongs together, at a
+    cost in proportion to a group's size. Then nodes that share a bucket but not yet a group
+    are compared with each other, so that no candidate pair that could matter is left out.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-    signed = stored(docs.select("id", F.xxhash64("text").alias("copy"), _signatures(words)(F.col("text")).alias("s")).select("id", "copy", "s.*"))
-    same = ["n", "set_sum", "set_xor"]
+    signed = stored(
+        docs.select("id", F.xxhash64("text").alias("copy"), _signatures(words)(F.col("text")).alias("s")).select(
+            "id", "copy", "s.n", F.xxhash64("s.n", "s.set_sum", "s.set_xor").alias("node"), "s.bands"
+        )
+    )
     nodes = stored(
         signed.where("n > 0")
-        .groupBy(*same)
-        .agg(F.min(F.struct("id", "copy")).alias("node"), F.first("bands").alias("bands"))
+        .groupBy("node")
+        .agg(F.min("n").alias("n"), F.min(F.struct("id", "copy")).alias("first"), F.first("bands").alias("bands"))
     )
     entries = nodes.select(F.explode("bands").alias("band"), "node", "n")
-    ends = entries.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    entries = stored(entries.join(stored(ends), "band"))
-    pairs = entries.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
-    ordered = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    pairs = stored(pairs.select(*ordered).distinct())
-    links = _confirmed(pairs, docs, words, percent)
+    sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    entries = stored(entries.join(stored(sizes), "band"))
+    met = stored(entries.groupBy("node").agg(F.sum("size").alias("met")))
+    centers = entries.join(met, "node").groupBy("band").agg(F.max_by("node", "met").alias("center"))
+    texts = stored(
+        met.join(nodes, "node")
+        .select("node", "first.*")
+        .join(docs.withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "copy"]), ["id", "copy"])
+        .select("node", "text")
+    )
+    pairs = entries.join(stored(centers), "band").where("node != center")
+    pairs = stored(pairs.select(*_ordered("node", "center")).distinct())
+    links = _confirmed(pairs, texts, words, percent)
 
     groups = stored(connected_components(links))
     placed = entries.join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("band")
-    open_ = stored(placed.join(stored(split), "band"))
-    other = open_.select("band", F.col("n").alias("m"), F.col("node").alias("other"), F.col("group").alias("other_group"))
+    apart = stored(placed.join(stored(split), "band"))
+    other = apart.select("band", F.col("n").alias("m"), F.col("node").alias("other"), F.col("group").alias("other_group"))
     close = f"group < other_group and 100 * n >= {percent} * m and 100 * m >= {percent} * n"
-    rest = open_.join(other, "band").where(close).select(*ordered).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(stored(rest), docs, words, percent))
+    rest = apart.join(other, "band").where(close).select(*_ordered("node", "other")).distinct()
+    links = links.union(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, words, percent))
 
-    groups = connected_components(links)
-    found = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node")["id"].alias("component_id"))
-    return signed.join(found, same, "left").select(
+    found = nodes.join(stored(connected_components(links)), "node", "left").select(
+        "node", "first.id", F.coalesce("component", "node").alias("component")
+    )
+    least = found.groupBy("component").agg(F.min("id").alias("component_id"))
+    found = found.join(least, "component").select("node", "component_id")
+    return signed.join(found, "node", "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"),
         F.col("copy").alias("text_id"),
         F.col("n").alias("n_shingles"),

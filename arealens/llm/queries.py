@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from arealens.llm.common import sha256_hex
 from arealens.llm.decontamination import find_passages, is_contaminated
+from arealens.llm.html_text import extract_text
 from arealens.llm.line_dedup import drop_shared_lines
 from arealens.llm.near_duplicates import near_duplicate_groups
 from arealens.llm.packing import pack_documents
 from arealens.llm.quality_rules import judge_quality
+from arealens.llm.repeated_spans import drop_repeated_spans
 from arealens.llm.sharding import shard_by_metadata
 from arealens.llm.token_counts import count_tokens
+from arealens.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,29 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept")
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw the labels of a fifth of them."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    model = learn_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    return (
+        score_toxicity(docs, model)
+        .select("doc.doc_id", "score")
+        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    )
+
+
+def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the bytes that stand in strings of 400 bytes found more than once."""
+    return drop_repeated_spans(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
