@@ -92,6 +92,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
 
 
+def _lone_shingles(apart: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """How many shingles of each node of `apart` (`lone`) occur in no other node there."""
+    own = F.arrow_udf(lambda t: pa.array([shingles(x.as_py(), words).view(np.int64) for x in t], pa.list_(pa.int64())), "array<long>")
+    found = apart.select("node").distinct().join(texts, "node").select("node", F.explode(own(F.col("text"))).alias("shingle"))
+    alone = found.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    return alone.groupBy("node").agg(F.count("*").alias("lone"))
+
+
 def _ordered(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -108,7 +116,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     First every node is compared with the most central node of each of its buckets, the one
     that meets most others over all bands; this joins nearly all that belongs together, at a
     cost in proportion to a group's size. Then nodes that share a bucket but not yet a group
-    are compared with each other, so that no candidate pair that could matter is left out.
+    are compared with each other, unless they have too few shingles in common with any of
+    these nodes; so no candidate pair that could be similar is left out.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     signed = stored(
@@ -140,9 +149,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     placed = entries.join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("band")
     apart = stored(placed.join(stored(split), "band"))
-    other = apart.select("band", F.col("n").alias("m"), F.col("node").alias("other"), F.col("group").alias("other_group"))
-    close = f"group < other_group and 100 * n >= {percent} * m and 100 * m >= {percent} * n"
-    rest = apart.join(other, "band").where(close).select(*_ordered("node", "other")).distinct()
+    apart = stored(apart.join(_lone_shingles(apart, texts, words), "node", "left").withColumn("common", F.expr("n - coalesce(lone, 0)")))
+    other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "group")])
+    # Two sets share at most what either has in common with any other, which settles most pairs.
+    close = f"group < other_group and {100 + percent} * least(common, other_common) >= {percent} * (n + other_n)"
+    rest = apart.join(other, "band").where(close).select(*_ordered("node", "other_node")).distinct()
     links = links.union(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, words, percent))
 
     found = nodes.join(stored(connected_components(links)), "node", "left").select(
