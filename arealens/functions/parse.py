@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from arealens.functions.text import col_of
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. 'NaN', 'inf', '12d' and blanks do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent. 'NaN', 'inf', '12d' and blanks do not match. The end is \z because $ would
+# also match before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date written YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def coerce_number(c: Column | str) -> Column:

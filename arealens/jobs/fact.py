@@ -164,7 +164,7 @@ def refresh(
     if "fact_csv" not in pipe.run.committed():
         pipe.run.write_csv("fact_csv", fact.select(*FACT_COLUMNS), single_file=True)
     store_report(
-        pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, pipe.staged_sales)
+        pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, pipe.staged_sales, pipe.params.sales)
     )
     store_report(pipe, "report_offence_match", lambda: match_summary(pipe.offences))
     store_report(pipe, "report_fact_coverage", lambda: column_coverage(fact, FACT_COLUMNS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, OffenceParams, PipelineParams
 from arealens.functions import round_half_away
-from arealens.jobs.common import memory_pipeline
+from arealens.jobs.common import default_store, memory_pipeline
 from arealens.operators.joins import checked_broadcast
 from arealens.jobs.staging import (
     CENSUS_MEDIANS_SQL,
@@ -36,9 +36,6 @@ from arealens.plans import census, commute, growth, offences, sales
 from arealens.plans.dimension import DIMENSION_COLUMNS
 from arealens.sources.tables import PROPERTY_SALES_COLUMNS, RawTables
 
-# Names looked up by default in `commute_lookup`: a spot check of well-known suburbs.
-SPOT_CHECK_NAMES = ("Bondi", "Bondi Beach", "Penrith", "Parramatta")
-
 
 def _pipe(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     return memory_pipeline(spark, tables_dir, PipelineParams(as_of=as_of))
@@ -157,8 +154,10 @@ FROM ({_STATUS_SQL}) x WHERE status IN ('not_residential', 'bad_price', 'bad_dat
 
 
 def sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records failing nature, price or date validation, unchanged, with the reason."""
-    return sales.rejected_sales(RawTables(spark, tables_dir).property_sales)
+    """Write raw records failing nature, price or date validation, unchanged but for the
+    reason, to a quarantine table in the stage store, and return them as stored."""
+    rejected = sales.rejected_sales(RawTables(spark, tables_dir).property_sales)
+    return default_store(spark).run().write("sales_quarantine", rejected)
 
 
 UNMATCHED_LOCALITIES_SQL = f"""
@@ -420,7 +419,7 @@ COMMUTE_LOOKUP_SQL = f"""
 SELECT suburb_id, suburb_name, round(distance_km, 2) + 0e0 AS distance_km,
        round(commute_minutes_cbd, 1) + 0e0 AS commute_minutes_cbd
 FROM ({COMMUTE_SQL}) c
-WHERE suburb_name IN ({", ".join("'" + n + "'" for n in SPOT_CHECK_NAMES)})
+WHERE suburb_name IN (SELECT DISTINCT suburb_name FROM ({DIMENSION_SQL}) d ORDER BY suburb_name LIMIT 5)
 """
 
 
@@ -440,7 +439,12 @@ def commute_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commute_lookup(
-    spark: SparkSession, tables_dir: str, names: Sequence[str] = SPOT_CHECK_NAMES
+    spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Distance and commute for a list of display names, nearest first."""
-    return commute.lookup(_pipe(spark, tables_dir).commute, names)
+    """Distance and commute for a list of display names, nearest first; without a list,
+    for the first five names of the dimension."""
+    pipe = _pipe(spark, tables_dir)
+    if names is None:
+        first = pipe.dimension.select("suburb_name").distinct().orderBy("suburb_name").limit(5)
+        names = [r["suburb_name"] for r in first.collect()]
+    return commute.lookup(pipe.commute, names)

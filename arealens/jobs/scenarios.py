@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams, ShortlistParams
@@ -108,20 +108,23 @@ def scenario_comparison(
     """Side-by-side top-k lists of two stored settings: every suburb in either list with
     its position in each (NULL when absent) and its whole-fact rank under each.
 
-    Without ids, the two settings with the smallest ids are compared."""
+    Without ids, the two settings with the smallest ids are compared. One id alone or an
+    unknown id is an error; a setting may be compared with itself."""
     scenarios = RawTables(spark, tables_dir).weight_scenarios
-    if scenario_a is None or scenario_b is None:
-        # Two rows only, so numbering them without a partition is cheap.
-        two = scenarios.orderBy("scenario_id").limit(2)
-        picked = two.select("*", F.row_number().over(Window.orderBy("scenario_id")).alias("side"))
+    if (scenario_a is None) != (scenario_b is None):
+        raise ValueError("give both scenario ids or neither")
+    if scenario_a is None:
+        ids = [r["scenario_id"] for r in scenarios.select("scenario_id").orderBy("scenario_id").limit(2).collect()]
     else:
-        picked = scenarios.where(F.col("scenario_id").isin(scenario_a, scenario_b)).select(
-            "*", F.when(F.col("scenario_id") == scenario_a, 1).otherwise(2).alias("side")
-        )
+        ids = [scenario_a, scenario_b]
+    picked = scenarios.where(F.col("scenario_id").isin(ids))
+    unknown = set(ids) - {r["scenario_id"] for r in picked.select("scenario_id").collect()}
+    if unknown:
+        raise ValueError(f"no stored setting has the id {sorted(unknown)}")
     fact = _fact(spark, tables_dir, as_of)
-    sides = picked.select("scenario_id", "side")
-    pairs = scenario_pairs(spark, fact, picked.drop("side")).join(sides, "scenario_id")
-    tops = scenario_top(spark, fact, picked.drop("side"), k).join(sides, "scenario_id")
+    sides = spark.createDataFrame([(i, n) for n, i in enumerate(ids, 1)], "scenario_id long, side int")
+    pairs = scenario_pairs(spark, fact, picked).join(sides, "scenario_id")
+    tops = scenario_top(spark, fact, picked, k).join(sides, "scenario_id")
     in_lists = tops.select("suburb_id").distinct()
     ranks = pairs.join(in_lists, "suburb_id", "left_semi").groupBy("suburb_id").agg(
         F.max(F.when(F.col("side") == 1, F.col("rank"))).alias("rank_a"),

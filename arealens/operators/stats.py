@@ -17,11 +17,14 @@ def with_zscores(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add one z-score column per (name -> expression).
 
     z = (x - mean) / population standard deviation over the non-NULL values. If that
-    deviation is 0 or undefined, every row, NULL ones included, gets 0.0."""
+    deviation is 0 or undefined, every row, NULL ones included, gets 0.0. A column of one
+    value counts as such even where rounding leaves a tiny deviation."""
     moments = df.select(
         F.struct(
             *[
-                F.struct(F.avg(e).alias("mean"), F.stddev_pop(e).alias("sd")).alias(f"m{i}")
+                F.struct(
+                    F.avg(e).alias("mean"), F.stddev_pop(e).alias("sd"), (F.min(e) == F.max(e)).alias("constant")
+                ).alias(f"m{i}")
                 for i, e in enumerate(columns.values())
             ]
         )
@@ -32,7 +35,7 @@ def with_zscores(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
         m = F.col(f"_moments.m{i}")
         sd = m["sd"]
         out = out.withColumn(
-            name, F.when(sd.isNull() | (sd == 0.0), F.lit(0.0)).otherwise((e - m["mean"]) / sd)
+            name, F.when(sd.isNull() | (sd == 0.0) | m["constant"], F.lit(0.0)).otherwise((e - m["mean"]) / sd)
         )
     return out.drop("_moments")
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
@@ -42,9 +42,19 @@ def open_input(uri: str):
     return fs.open_input_file(path)
 
 
+def member_header(zf: zipfile.ZipFile, member: str) -> list[str]:
+    """Header of a CSV member, from its first few kilobytes."""
+    with zf.open(member) as raw:
+        options = pacsv.ReadOptions(block_size=1 << 16)
+        return list(pacsv.open_csv(io.BufferedReader(raw), read_options=options).schema.names)
+
+
 def _member_batches(
-    zf: zipfile.ZipFile, member: str, headers: list[str]
+    zf: zipfile.ZipFile, member: str, headers: list[str], optional: Collection[str]
 ) -> Iterator[pa.RecordBatch]:
+    missing = set(headers) - set(optional) - set(member_header(zf, member))
+    if missing:
+        raise ValueError(f"{member} lacks the columns {sorted(missing)}")
     with zf.open(member) as raw:
         reader = pacsv.open_csv(
             io.BufferedReader(raw, BLOCK_BYTES),
@@ -66,14 +76,15 @@ def scan_zipped_csv(
     source: str,
     member_pattern: str,
     columns: Mapping[str, tuple[str, T.DataType]],
-    first_member_only: bool = False,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Rows of every CSV member whose name matches `member_pattern` (a regular
     expression searched in the member name) in every archive under `source`.
 
     `columns` maps a header name to (output name, Spark type); values are read as
     text and cast, so malformed values fail loudly rather than shifting columns.
-    With `first_member_only`, only the first matching member of each archive is read.
+    Members may lack the `optional` headers, which are then NULL; a missing other header
+    is an error.
     """
     headers = list(columns)
     pattern = re.compile(member_pattern)
@@ -88,8 +99,8 @@ def scan_zipped_csv(
             for uri in b.column("path").to_pylist():
                 with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
                     members = [m for m in zf.namelist() if pattern.search(m)]
-                    for member in members[:1] if first_member_only else members:
-                        for rb in _member_batches(zf, member, headers):
+                    for member in members:
+                        for rb in _member_batches(zf, member, headers, optional):
                             n = rb.num_rows
                             arrays = [rb.column(h) for h in headers]
                             arrays += [pa.array([uri] * n, pa.string()), pa.array([member] * n, pa.string())]

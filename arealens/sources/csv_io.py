@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write `df` as headed CSV: no index, NULL as an empty field, fields with commas or
     quotes quoted and inner quotes doubled. Doubles are written in their shortest
-    round-trip form. `single_file` gathers the rows into one file for desktop tools,
+    round-trip form; text keeps its outer spaces. `single_file` gathers the rows into one file for desktop tools,
     which is only sensible for tables at suburb grain."""
     out = df.coalesce(1) if single_file else df
     (
@@ -22,6 +22,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -29,12 +31,14 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def scan_csv(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read headed CSV with every field as text, keeping the named columns by header."""
+    """Read headed CSV with every field as text, keeping the named columns by header.
+    Quoted fields may hold line breaks."""
     df = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", True)
         .csv(path)
     )
     return df.select(*columns) if columns else df

@@ -9,14 +9,16 @@ and types.
 
 from __future__ import annotations
 
-import io
+import datetime as dt
 import re
 import zipfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from arealens.sources.archives import list_archives, open_input, scan_zipped_csv
+from arealens.sources.archives import list_archives, member_header, open_input, scan_zipped_csv
 from arealens.sources.shapefile import scan_boundaries
 
 # Headers of the bulk sales file, in file order, with the landed names and types.
@@ -87,8 +89,8 @@ def snake(header: str) -> str:
 
 
 def land_sales(spark: SparkSession, source: str, member_pattern: str = r"\.csv$") -> DataFrame:
-    """Bulk sales CSV members (the first matching member of each archive)."""
-    df = scan_zipped_csv(spark, source, member_pattern, SALES_COLUMNS, first_member_only=True)
+    """Every bulk sales CSV member of every archive."""
+    df = scan_zipped_csv(spark, source, member_pattern, SALES_COLUMNS)
     return df.drop("archive", "member")
 
 
@@ -100,17 +102,23 @@ def land_census(spark: SparkSession, source: str, table_id: str) -> DataFrame:
     return scan_zipped_csv(spark, source, pattern, cols).drop("archive", "member")
 
 
-def read_header(uri: str, member_pattern: str) -> list[str]:
-    """Header of the first matching member of one archive (a few bytes, read where the
-    job is planned, as Spark reads file footers)."""
-    import pyarrow.csv as pacsv
-
+def offence_headers(spark: SparkSession, source: str, member_pattern: str) -> list[str]:
+    """The label headers and every monthly header that any member has, in calendar order."""
     pattern = re.compile(member_pattern)
-    with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
-        member = next(m for m in zf.namelist() if pattern.search(m))
-        with zf.open(member) as raw:
-            reader = pacsv.open_csv(io.BufferedReader(raw), read_options=pacsv.ReadOptions(block_size=1 << 16))
-            return list(reader.schema.names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for uri in b.column("path").to_pylist():
+                with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
+                    for member in filter(pattern.search, zf.namelist()):
+                        yield pa.record_batch([pa.array(member_header(zf, member), pa.string())], ["header"])
+
+    # Distinct headers only: a label or month each, however many archives there are.
+    found = {r["header"] for r in list_archives(spark, source).mapInArrow(read, "header string").distinct().collect()}
+    if not found:
+        raise FileNotFoundError(f"no matching member in the archives under {source}")
+    months = found - set(OFFENCE_LABELS)
+    return [*OFFENCE_LABELS, *sorted(months, key=lambda h: dt.datetime.strptime(h, "%b %Y"))]
 
 
 def land_offences(
@@ -120,19 +128,15 @@ def land_offences(
     member_pattern: str = r"\.csv$",
 ) -> DataFrame:
     """The wide offence table: the three label columns and the monthly counts, or only
-    the last `months` monthly columns by position, so the rest are never parsed."""
-    first = list_archives(spark, source).orderBy("path").first()
-    if first is None:
-        raise FileNotFoundError(f"no archive under {source}")
-    header = read_header(first["path"], member_pattern)
+    the last `months` monthly columns, so the rest are never parsed. Months that only some
+    members have are NULL in the rows of the others."""
+    header = offence_headers(spark, source, member_pattern)
     labels, periods = header[: len(OFFENCE_LABELS)], header[len(OFFENCE_LABELS) :]
     if months is not None:
         periods = periods[-months:] if months > 0 else []
     cols = {h: (snake(h), T.StringType()) for h in labels}
     cols.update({h: (snake(h), T.LongType()) for h in periods})
-    return scan_zipped_csv(spark, source, member_pattern, cols, first_member_only=True).drop(
-        "archive", "member"
-    )
+    return scan_zipped_csv(spark, source, member_pattern, cols, optional=periods).drop("archive", "member")
 
 
 def land_boundaries(spark: SparkSession, source: str) -> DataFrame:

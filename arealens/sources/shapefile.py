@@ -87,7 +87,7 @@ def dbf_records(
         flag = _read_exact(f, 1)
         values: list[str | None] = []
         for _name, ftype, width in fields:
-            raw = _read_exact(f, width).decode(encoding, errors="replace")
+            raw = _read_exact(f, width).decode(encoding, errors="strict")
             if ftype in "NFLD":
                 values.append(raw.strip() or None)
             else:
@@ -102,8 +102,9 @@ def _members(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     for shp in sorted(n for n in names if n.lower().endswith(".shp")):
         base = shp[:-4]
         dbf = next((n for n in names if n[:-4] == base and n.lower().endswith(".dbf")), None)
-        if dbf:
-            pairs.append((shp, dbf))
+        if dbf is None:
+            raise ValueError(f"{shp} has no attribute table beside it")
+        pairs.append((shp, dbf))
     return pairs
 
 
@@ -116,7 +117,8 @@ def scan_boundaries(
     """One row per shape of every zipped shapefile under `source`: the named attribute
     fields (DBF names, matched case-insensitively and returned lower-case, cast to the
     given types) and the bounding box, NULL for shapes without geometry. Deleted DBF
-    records are skipped together with their shapes."""
+    records are skipped together with their shapes. Shapes and attribute rows must be
+    equally many, and names must be valid in `encoding`; anything else raises an error."""
     names = [n for n, _ in attributes]
     out_fields = [T.StructField(n.lower(), T.StringType()) for n in names] + [
         T.StructField(b, T.DoubleType()) for b in BOUNDS
@@ -154,7 +156,9 @@ def _pair_batches(fs, fd, wanted: list[str], schema: pa.Schema, encoding: str) -
             [pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema
         )
 
-    for box, (deleted, values) in zip(shape_boxes(fs), dbf_records(fd, fields, n_records, encoding)):
+    for box, (deleted, values) in zip(
+        shape_boxes(fs), dbf_records(fd, fields, n_records, encoding), strict=True
+    ):
         if deleted:
             continue
         for i, p in enumerate(pos):
