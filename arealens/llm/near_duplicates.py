@@ -15,6 +15,8 @@ from arealens.llm.hashing import RollingHash
 BANDS, ROWS = 36, 5
 NO_ID = 2**63 - 1
 SPACE = 32
+#: A shingle that at most so many of the compared nodes hold is rare.
+RARE = 32
 _coefficients = np.random.default_rng(10).integers(0, 2**32, (2, BANDS * ROWS, 1), dtype=np.uint32)
 FACTORS, OFFSETS = _coefficients[0] | np.uint32(1), _coefficients[1]
 
@@ -92,12 +94,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
 
 
-def _lone_shingles(apart: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """How many shingles of each node of `apart` (`lone`) occur in no other node there."""
+def _rare_shingles(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Each shingle of `nodes` that at most RARE of them hold, with its number of `holders`."""
     own = F.arrow_udf(lambda t: pa.array([shingles(x.as_py(), words).view(np.int64) for x in t], pa.list_(pa.int64())), "array<long>")
-    found = apart.select("node").distinct().join(texts, "node").select("node", F.explode(own(F.col("text"))).alias("shingle"))
-    alone = found.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    return alone.groupBy("node").agg(F.count("*").alias("lone"))
+    found = stored(nodes.join(texts, "node").select("node", F.explode(own(F.col("text"))).alias("shingle")))
+    held = found.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    return stored(found.join(held, "shingle"))
+
+
+def _possible_pairs(apart: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different groups that share a band and could be similar.
+
+    `apart` has band, node, n (shingles) and group. What two sets have in common is at most
+    the rare shingles that both hold, which are counted by joining on them, and as many others
+    as the one with fewer others has. Copies of a template differ in rare shingles, so this
+    settles nearly all pairs of a large group without forming them.
+    """
+    nodes = apart.select("node", "n", "group").distinct()
+    rare = _rare_shingles(nodes.select("node"), texts, words)
+    others = F.expr("n - coalesce(rare, 0)").alias("others")
+    counted = nodes.join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left")
+    nodes = stored(counted.select("node", "n", "group", others))
+
+    def other(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(key, *[F.col(c).alias(f"other_{c}") for c in nodes.columns])
+
+    spare = F.expr(f"{100 + percent} * least(others, other_others) - {percent} * (n + other_n)")
+    banded = apart.select("band", "node").join(nodes, "node")
+    by_band = banded.join(other(banded, "band"), "band").where("group < other_group").where(spare >= 0)
+    shared = rare.where("holders > 1").select("shingle", "node").join(nodes, "node")
+    by_shingle = (
+        shared.join(other(shared, "shingle"), "shingle")
+        .where("group < other_group")
+        .groupBy(*_ordered("node", "other_node"))
+        .agg((F.min(spare) + (100 + percent) * F.count("*")).alias("spare"))
+        .where("spare >= 0")
+    )
+    return by_band.select(*_ordered("node", "other_node")).union(by_shingle.select("a", "b")).distinct()
 
 
 def _ordered(one: str, other: str) -> list:
@@ -116,8 +149,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     First every node is compared with the most central node of each of its buckets, the one
     that meets most others over all bands; this joins nearly all that belongs together, at a
     cost in proportion to a group's size. Then nodes that share a bucket but not yet a group
-    are compared with each other, unless they have too few shingles in common with any of
-    these nodes; so no candidate pair that could be similar is left out.
+    are compared with each other, unless a bound on their common shingles rules a link out;
+    so no candidate pair that could be similar is left out.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     signed = stored(
@@ -149,11 +182,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     placed = entries.join(groups, "node", "left").select("band", "n", "node", F.coalesce("component", "node").alias("group"))
     split = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("band")
     apart = stored(placed.join(stored(split), "band"))
-    apart = stored(apart.join(_lone_shingles(apart, texts, words), "node", "left").withColumn("common", F.expr("n - coalesce(lone, 0)")))
-    other = apart.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "group")])
-    # Two sets share at most what either has in common with any other, which settles most pairs.
-    close = f"group < other_group and {100 + percent} * least(common, other_common) >= {percent} * (n + other_n)"
-    rest = apart.join(other, "band").where(close).select(*_ordered("node", "other_node")).distinct()
+    rest = _possible_pairs(apart, texts, words, percent)
     links = links.union(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, words, percent))
 
     found = nodes.join(stored(connected_components(links)), "node", "left").select(

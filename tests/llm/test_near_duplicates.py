@@ -68,6 +68,19 @@ def test_chains_and_large_groups(make_docs):
     check(make_docs(rows), 5)
 
 
+def test_copies_of_a_template(make_docs):
+    """Made-up words: fields of a template are filled from a small list, so edits recur."""
+    draw = random.Random(5)
+    base = [f"b{i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for _ in range(draw.randrange(6)):
+            words[draw.randrange(60)] = f"w{draw.randrange(8)}"
+        rows.append((i, " ".join(words)))
+    check(make_docs(rows), 4)
+
+
 def test_documents(spark, sf001):
     check(spark.read.parquet(f"{sf001}/documents.parquet"), 4)
 
