@@ -16,7 +16,7 @@ BANDS, ROWS = 36, 5
 NO_ID = 2**63 - 1
 SPACE = 32
 #: A shingle that at most so many of the compared nodes hold is rare.
-RARE = 32
+RARE = 128
 _coefficients = np.random.default_rng(10).integers(0, 2**32, (2, BANDS * ROWS, 1), dtype=np.uint32)
 FACTORS, OFFSETS = _coefficients[0] | np.uint32(1), _coefficients[1]
 
@@ -120,12 +120,13 @@ def _possible_pairs(apart: DataFrame, texts: DataFrame, words: int, percent: int
         return rows.select(key, *[F.col(c).alias(f"other_{c}") for c in nodes.columns])
 
     spare = F.expr(f"{100 + percent} * least(others, other_others) - {percent} * (n + other_n)")
+    most_shared = (100 + percent) * F.expr("least(n - others, other_n - other_others)")
     banded = apart.select("band", "node").join(nodes, "node")
     by_band = banded.join(other(banded, "band"), "band").where("group < other_group").where(spare >= 0)
     shared = rare.where("holders > 1").select("shingle", "node").join(nodes, "node")
     by_shingle = (
         shared.join(other(shared, "shingle"), "shingle")
-        .where("group < other_group")
+        .where(F.expr("group < other_group") & (spare + most_shared >= 0))
         .groupBy(*_ordered("node", "other_node"))
         .agg((F.min(spare) + (100 + percent) * F.count("*")).alias("spare"))
         .where("spare >= 0")
