@@ -240,7 +240,9 @@ def _cogroup(
     def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return kernel(left.drop(columns="_blk"), right.drop(columns="_blk"))
 
-    return s.groupBy("_blk").cogroup(f.groupBy("_blk")).applyInPandas(per_block, schema)
+    # A given number of partitions keeps adaptive execution from merging the small blocks into one task.
+    left, right = s.repartition(n_blocks, "_blk"), f.repartition(n_blocks, "_blk")
+    return left.groupBy("_blk").cogroup(right.groupBy("_blk")).applyInPandas(per_block, schema)
 
 
 def _fits_in_task(fact: DataFrame) -> tuple[bool, int]:

@@ -45,8 +45,6 @@ def competition_rank(score: str, *partition: str) -> Column:
     return F.rank().over(w).cast("long")
 
 
-# Largest table ranked by one window in one task; beyond it ranks come from buckets.
-MAX_SINGLE_TASK_RANK_ROWS = 5_000_000
 RANK_BUCKETS = 1_000
 
 
@@ -99,12 +97,8 @@ def top_by(df: DataFrame, score: str, k: int, tie: str = "suburb_id") -> DataFra
 def ranked(fact: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """The fact with `composite` and its whole-fact `rank`, before any filter.
 
-    The fact is at suburb grain, so its row count is checked and one window ranks it;
-    a larger table is ranked in parallel by `with_global_rank`."""
-    scored = fact.withColumn("composite", composite_score(weights))
-    if scored.count() <= MAX_SINGLE_TASK_RANK_ROWS:
-        return scored.withColumn("rank", competition_rank("composite"))
-    return with_global_rank(scored, "composite")
+    Ranked in parallel, whatever the size of the fact."""
+    return with_global_rank(fact.withColumn("composite", composite_score(weights)), "composite")
 
 
 def filtered(ranked_fact: DataFrame, s: ShortlistParams = ShortlistParams()) -> DataFrame:
