@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams, ShortlistParams
-from arealens.jobs.common import memory_pipeline
+from arealens.jobs.common import stored_fact
 from arealens.jobs.fact import FACT_SQL
 from arealens.operators.scenarios import scenario_pairs, scenario_top, top_k_frequency, weight_grid
 from arealens.sources.tables import RawTables
@@ -81,7 +81,7 @@ FROM p WHERE position <= 20 GROUP BY suburb_id
 
 
 def _fact(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
-    return memory_pipeline(spark, tables_dir, PipelineParams(as_of=as_of)).fact
+    return stored_fact(spark, tables_dir, PipelineParams(as_of=as_of))
 
 
 def scenario_composites(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

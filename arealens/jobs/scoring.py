@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.config import DEFAULT_AS_OF, PipelineParams, ShortlistParams, Weights
-from arealens.jobs.common import memory_pipeline
+from arealens.jobs.common import stored_fact
 from arealens.jobs.fact import FACT_SQL
 from arealens.operators import scoring
 
@@ -28,6 +28,14 @@ WHERE coalesce(median_sale_price_12m <= 1200000e0, false) AND coalesce(total_pop
 
 COMPOSITE_RANKING_SQL = f"SELECT suburb_id, suburb_name, composite, rank FROM ({_RANKED_SQL}) x"
 
+RESCORED_FACT_SQL = f"""
+SELECT suburb_id, suburb_name, composite, CAST(rank() OVER (ORDER BY composite DESC) AS BIGINT) AS rank,
+       coalesce(median_sale_price_12m <= 1200000e0, false) AND coalesce(total_pop >= 500, false) AS passes
+FROM (SELECT *, (0.2e0 * coalesce(affordability_norm, 0) + 0.2e0 * coalesce(commute_norm, 0)
+                 + 0.5e0 * coalesce(lifestyle_norm, 0) + 0.2e0 * coalesce(growth_norm, 0)) / 1.1e0 AS composite
+      FROM ({FACT_SQL}) f) x
+"""
+
 SUBURB_SHORTLIST_SQL = f"""
 SELECT suburb_id, rank, suburb_name, composite, affordability_norm, commute_norm, lifestyle_norm,
        growth_norm, median_sale_price_12m, commute_minutes_cbd, crime_per_1000, price_5yr_cagr
@@ -97,7 +105,7 @@ SELECT suburb_id, rank, suburb_name, measure, value FROM (
 
 
 def _fact(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame:
-    return memory_pipeline(spark, tables_dir, PipelineParams(as_of=as_of)).fact
+    return stored_fact(spark, tables_dir, PipelineParams(as_of=as_of))
 
 
 def composite_ranking(
@@ -112,6 +120,22 @@ def composite_ranking(
     )
 
 
+def rescore_stored_fact(
+    spark: SparkSession,
+    tables_dir: str,
+    weights: Weights = Weights(aff=0.2, com=0.2, lif=0.5, gro=0.2),
+    filters: ShortlistParams = ShortlistParams(),
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Every fact suburb under a caller's weights, and whether it passes the caller's filters.
+
+    Reads the stored fact; raw sales are read only when there is none of the present tables."""
+    passes = scoring.passes_filters(filters.under_budget, filters.budget, filters.min_pop)
+    return scoring.ranked(_fact(spark, tables_dir, as_of), weights).select(
+        "suburb_id", "suburb_name", "composite", "rank", passes.alias("passes")
+    )
+
+
 def suburb_shortlist(
     spark: SparkSession,
     tables_dir: str,

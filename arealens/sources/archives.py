@@ -46,7 +46,7 @@ def member_header(zf: zipfile.ZipFile, member: str) -> list[str]:
     """Header of a CSV member, from its first few kilobytes."""
     with zf.open(member) as raw:
         options = pacsv.ReadOptions(block_size=1 << 16)
-        return list(pacsv.open_csv(io.BufferedReader(raw), read_options=options).schema.names)
+        return list(pacsv.open_csv(io.BufferedReader(raw), read_options=options, parse_options=pacsv.ParseOptions(newlines_in_values=True)).schema.names)
 
 
 def _member_batches(
@@ -59,6 +59,7 @@ def _member_batches(
         reader = pacsv.open_csv(
             io.BufferedReader(raw, BLOCK_BYTES),
             read_options=pacsv.ReadOptions(block_size=BLOCK_BYTES),
+            parse_options=pacsv.ParseOptions(newlines_in_values=True),
             convert_options=pacsv.ConvertOptions(
                 include_columns=headers,
                 include_missing_columns=True,

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealens.sources.archives import list_archives, member_header, open_input, scan_zipped_csv
@@ -139,6 +140,24 @@ def land_offences(
     return scan_zipped_csv(spark, source, member_pattern, cols, optional=periods).drop("archive", "member")
 
 
+def offences_by_month(wide: DataFrame) -> DataFrame:
+    """The wide offence table as one row per suburb, offence and month with a count.
+
+    Empty labels become NULL; repeated rows stay."""
+    labels = [snake(h) for h in OFFENCE_LABELS]
+    months = [c for c in wide.columns if c not in labels]
+    return (
+        wide.unpivot(labels, months, "month", "offences")
+        .where("offences is not null")
+        .select(*[F.nullif(c, F.lit("")).alias(c) for c in labels], F.to_date(F.initcap("month"), "MMM_yyyy").alias("month"), "offences")
+    )
+
+
+def census_by_code(population: DataFrame, medians: DataFrame) -> DataFrame:
+    """Both census tables side by side, one row per suburb code found in either."""
+    return population.join(medians, "sal_code_2021", "full")
+
+
 def land_boundaries(spark: SparkSession, source: str) -> DataFrame:
     """Boundary shapefiles as one row per shape with the area_shapes columns."""
     return scan_boundaries(spark, source, BOUNDARY_FIELDS)

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_FIELDS = ("run_id", "stage", "path", "format", "rows", "committed_at")
-LOG_SCHEMA = "run_id string, stage string, path string, format string, rows long, committed_at string"
+LOG_FIELDS = ("run_id", "stage", "path", "format", "rows", "committed_at", "inputs")
+LOG_SCHEMA = "run_id string, stage string, path string, format string, rows long, committed_at string, inputs string"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,6 +68,22 @@ def _read_records(folder: str, recursive: bool = False) -> list[dict]:
     return out
 
 
+def _write_record(folder: str, record: dict) -> None:
+    """Add a commit record to `folder`, whole or not at all."""
+    fs, base = pafs.FileSystem.from_uri(folder)
+    fs.create_dir(base, recursive=True)
+    name = f"{record['committed_at']}-{record['stage']}.json"
+    payload = json.dumps(record).encode("utf-8")
+    if isinstance(fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
+        tmp = f"{base}/.{name}.{uuid.uuid4().hex[:8]}"
+        with fs.open_output_stream(tmp) as f:
+            f.write(payload)
+        fs.move(tmp, f"{base}/{name}")
+    else:
+        with fs.open_output_stream(f"{base}/{name}") as f:
+            f.write(payload)
+
+
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
@@ -89,9 +105,28 @@ class StageStore:
     def in_checkpoint_dir(cls, spark: SparkSession, name: str = "arealens-stages") -> StageStore:
         return cls(spark, f"{checkpoint_root(spark)}/{name}")
 
-    def run(self, run_id: str | None = None) -> StageRun:
-        """A new run, or the run with the given id to resume it."""
-        return StageRun(self, run_id or new_run_id())
+    def run(self, run_id: str | None = None, inputs: str = "") -> StageRun:
+        """A new run, or the run with the given id to resume it.
+
+        `inputs` identifies the tables and parameters that the stages are built from. A run
+        whose stages were built from others can't be resumed with them."""
+        run = StageRun(self, run_id or new_run_id(), inputs)
+        if run_id and inputs and any(r.get("inputs") != inputs for r in run.committed().values()):
+            raise ValueError(f"run {run_id} was built from other tables or parameters")
+        return run
+
+    def built_from(self, inputs: str, stage: str) -> DataFrame | None:
+        """The newest version of a stage built from `inputs` in any run, if there is one.
+
+        Reads one small folder, however many runs the store holds."""
+        records = _read_records(self.by_inputs(inputs, stage))
+        if not records:
+            return None
+        newest = max(records, key=lambda r: (r["committed_at"], r["run_id"]))
+        return _read(self.spark, newest["path"], newest["format"])
+
+    def by_inputs(self, inputs: str, stage: str) -> str:
+        return f"{self.root}/by-inputs/{inputs}/{stage}"
 
     def commit_records(self) -> list[dict]:
         """Every commit record of every run."""
@@ -99,7 +134,7 @@ class StageStore:
 
     def commits(self) -> DataFrame:
         """Every commit record of every run, as a DataFrame."""
-        rows = [tuple(r[k] for k in LOG_FIELDS) for r in self.commit_records()]
+        rows = [tuple(r.get(k) for k in LOG_FIELDS) for r in self.commit_records()]
         return self.spark.createDataFrame(rows, LOG_SCHEMA)
 
     def current(self, stage: str, schema: T.StructType | None = None) -> DataFrame:
@@ -114,8 +149,9 @@ class StageStore:
 class StageRun:
     """One refresh run. Stages committed in it are skipped when it is resumed."""
 
-    def __init__(self, store: StageStore, run_id: str):
+    def __init__(self, store: StageStore, run_id: str, inputs: str = ""):
         self.store = store
+        self.inputs = inputs
         self.spark = store.spark
         self.run_id = run_id
         self.root = f"{store.root}/runs/{run_id}"
@@ -135,19 +171,10 @@ class StageRun:
 
     def _commit(self, stage: str, path: str, fmt: str, rows: int) -> None:
         committed = self.committed()
-        record = dict(zip(LOG_FIELDS, (self.run_id, stage, path, fmt, rows, _now())))
-        fs, log = pafs.FileSystem.from_uri(f"{self.root}/_log")
-        fs.create_dir(log, recursive=True)
-        name = f"{record['committed_at']}-{stage}.json"
-        payload = json.dumps(record).encode("utf-8")
-        if isinstance(fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
-            tmp = f"{log}/.{name}.{uuid.uuid4().hex[:8]}"
-            with fs.open_output_stream(tmp) as f:
-                f.write(payload)
-            fs.move(tmp, f"{log}/{name}")
-        else:
-            with fs.open_output_stream(f"{log}/{name}") as f:
-                f.write(payload)
+        record = dict(zip(LOG_FIELDS, (self.run_id, stage, path, fmt, rows, _now(), self.inputs)))
+        _write_record(f"{self.root}/_log", record)
+        if self.inputs and fmt == "parquet":
+            _write_record(self.store.by_inputs(self.inputs, stage), record)
         committed[stage] = record
         self._committed = committed
 

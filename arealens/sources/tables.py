@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_TABLES = (
@@ -52,6 +55,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_digest(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+    """Changes when any file of the named tables is added, removed or rewritten.
+
+    Looks at names, sizes and times of the files, not into them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    one = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    found = files.load([table_path(root, n) for n in names]).agg(
+        F.count("*"), F.sum("length"), F.bit_xor(one), F.sum(F.shiftright(one, 24))
+    )
+    return hashlib.sha256(repr(tuple(found.first())).encode()).hexdigest()[:32]
+
+
 class RawTables:
     """Lazy access to the raw tables of one landing folder."""
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import shutil
+
 import pytest
 
 from arealens.jobs import fact as fact_jobs
+from arealens.jobs.common import FACT_TABLES, stored_fact, stored_pipeline
 from arealens.plans.fact import FACT_COLUMNS
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, check_against_sql, duck_connection
@@ -63,8 +68,6 @@ def test_load_fact_csv_binds_by_header(spark, tmp_path):
 
 
 def test_refresh_resumes_after_stop(spark, store, sf001):
-    from arealens.jobs.common import stored_pipeline
-
     clean = fact_jobs.refresh_area_scores(spark, sf001, store=store).collect()
 
     # A run stopped after three stages, plus a half-written attempt that was never committed.
@@ -89,6 +92,25 @@ def test_refresh_resumes_after_stop(spark, store, sf001):
     assert set(after) == set(committed)
 
 
+def test_resume_refuses_other_inputs(spark, store, sf001):
+    stopped = stored_pipeline(spark, sf001, store=store)
+    stopped.population
+    with pytest.raises(ValueError, match="other tables or parameters"):
+        fact_jobs.refresh_area_scores(spark, sf001, dt.date(2024, 1, 1), store, stopped.run.run_id)
+
+
+def test_scores_come_from_the_stored_fact(spark, store, tmp_path, sf001):
+    for name in FACT_TABLES:
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    built = stored_fact(spark, str(tmp_path), store=store)
+    again = stored_fact(spark, str(tmp_path), store=store)
+    assert again.inputFiles() == built.inputFiles()
+    assert "property_sales" not in again._jdf.queryExecution().toString()
+    os.utime(tmp_path / "census_g01.parquet", (0, 0))
+    changed = stored_fact(spark, str(tmp_path), store=store)
+    assert changed.inputFiles() != built.inputFiles()
+
+
 def test_refresh_stores_reports(spark, store, sf001):
     from arealens.jobs.staging import STAGED_SALES_SQL, VALID_SALES_SQL
 
