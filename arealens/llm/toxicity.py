@@ -38,7 +38,8 @@ def learn_toxicity(
     share = most_rows / sum(counts.values())
     # Chosen by content, so a task that runs again draws the same rows.
     drawn = labelled if share >= 1 else labelled.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(share * 10**6))
-    rows = stored(with_terms(drawn).select("terms", "label"))
+    # The machine passes over the rows once per step, so their number of tasks is what counts.
+    rows = stored(with_terms(drawn).select("terms", "label")).coalesce(4)
     selector = UnivariateFeatureSelector(featuresCol="hashed", outputCol="features", labelCol="label", selectionMode="numTopFeatures")
     selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(terms)
     machine = FMClassifier(labelCol="label", factorSize=4, stepSize=0.1, maxIter=120, regParam=1e-4, initStd=0.01, seed=seed)
