@@ -27,20 +27,26 @@ ASIDE_NAMES = {
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold a piece of a text, and those that are only a part of one, never a whole article.
+PROSE = {"p", "blockquote", "pre"} | HEADINGS
+PARTS = PROSE | {"ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "figure", "figcaption", "caption", "run"}
 #: A start of one of these ends an open element of the same set.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
     tag: str
     parent: "Node | None" = None
     hidden: bool = False
     children: list = field(default_factory=list)
+    block: bool = False
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    heading_chars: int = 0
     density: float = 0.0
 
 
@@ -90,47 +96,135 @@ def parse(page: str) -> Node:
     return root
 
 
-def _measure(root: Node) -> list[Node]:
-    """All nodes, parents first, with the counts of what each contains."""
+def _nodes(root: Node) -> list[Node]:
+    """All nodes, parents first."""
     nodes = [root]
     for node in nodes:
         nodes += [c for c in node.children if isinstance(c, Node)]
-    for node in reversed(nodes):
-        for c in node.children:
-            if isinstance(c, str):
-                node.chars += len(" ".join(c.split()))
-            else:
-                node.chars += c.chars
-                node.tags += c.tags + 1
-                node.link_chars += c.link_chars
-                node.link_tags += c.link_tags + (c.tag == "a")
-        if node.tag == "a":
-            node.link_chars = node.chars
     return nodes
 
 
+def _count(node: Node) -> None:
+    """Set what `node` contains, from its text and its counted children."""
+    node.chars = node.link_chars = node.link_tags = node.heading_chars = 0
+    node.block = node.tag not in INLINE or node.tag in ("td", "th") or any(isinstance(c, Node) and c.block for c in node.children)
+    node.tags = int(node.block or node.tag == "a")
+    for c in node.children:
+        if isinstance(c, str):
+            node.chars += len(" ".join(c.split()))
+        else:
+            node.chars += c.chars
+            node.tags += c.tags
+            node.link_chars += c.link_chars
+            node.link_tags += c.link_tags
+            node.heading_chars += c.heading_chars
+    if node.tag == "a":
+        node.link_chars, node.link_tags = node.chars, node.link_tags + 1
+    if node.tag in HEADINGS:
+        node.heading_chars = node.chars
+
+
+def _group_lines(node: Node) -> None:
+    """Put text that stands between the blocks of `node` into blocks of its own."""
+    grouped, run = [], None
+    for c in node.children:
+        if isinstance(c, Node) and c.block:
+            grouped.append(c)
+            run = None
+        elif run:
+            run.children.append(c)
+        elif isinstance(c, Node) or c.strip():
+            run = Node("run", node, children=[c])
+            grouped.append(run)
+    for c in grouped:
+        if c.tag == "run":
+            _count(c)
+    node.children = grouped
+
+
+def _density(nodes: list[Node], share: float) -> float:
+    """Composite density of the text in `nodes`: characters per tag, lowered where links hold
+    much of them. `share` is the part of the page's characters that stands in links."""
+    chars, tags = sum(n.chars for n in nodes), max(1, sum(n.tags for n in nodes))
+    links, link_tags = sum(n.link_chars for n in nodes), max(1, sum(n.link_tags for n in nodes))
+    if not chars:
+        return 0.0
+    base = math.log(chars / max(1, chars - links) * links + share * chars + math.e)
+    return chars / tags * max(0.0, math.log(chars * tags / (max(1, links) * link_tags))) / (math.log(base) + 1)
+
+
+def _is_link_list(node: Node) -> bool:
+    return node.link_tags > 1 and 3 * node.link_chars > 2 * node.chars
+
+
+def _core(nodes: list[Node]) -> Node:
+    """The element whose blocks have the largest sum of densities, or the article element
+    around it or with most of its text."""
+
+    def total(n: Node) -> float:
+        inner = [c.density for c in n.children if isinstance(c, Node) and c.block]
+        return sum(inner) if inner else n.density
+
+    core = max((n for n in nodes if n is nodes[0] or n.block and n.tag not in PARTS), key=total)
+    above, article = core, None
+    while above:
+        article = above if above.tag == "article" else article
+        above = above.parent
+    if article:
+        return article
+    for n in nodes:
+        if n.tag == "article" and 2 * (n.chars - n.link_chars) > core.chars - core.link_chars:
+            above = n
+            while above and above is not core:
+                above = above.parent
+            if above:
+                return n
+    return core
+
+
 def main_node(root: Node) -> Node:
-    """The subtree that holds the article.
+    """A tree of the parts of a page that hold the article, found by composite text density.
 
-    A node's composite density is its characters per tag, lowered where links hold much of
-    them. The node whose children have the largest sum of densities is the core. From there
-    the way up to the body is followed as long as text stays as dense as in the whole body.
+    The core is the element whose blocks have the largest sum of densities. Parts beside it
+    or its parents belong to the article if they are at least half as dense (an article in
+    several containers), are a title above it, or are paragraphs in a container they share.
+    Boxes that are lists of links don't belong, in the core neither.
     """
-    nodes = _measure(root)
+    for node in reversed(_nodes(root)):
+        _count(node)
+        if any(isinstance(c, Node) and c.block for c in node.children):
+            _group_lines(node)
+            _count(node)
+    nodes = _nodes(root)
     share = root.link_chars / max(1, root.chars)
     for n in nodes:
-        chars, tags = n.chars, max(1, n.tags)
-        links, link_tags = max(1, n.link_chars), max(1, n.link_tags)
-        if chars:
-            base = math.log(chars / max(1, chars - n.link_chars) * n.link_chars + share * chars + math.e)
-            n.density = chars / tags * max(0.0, math.log(chars * tags / (links * link_tags))) / max(1.0, math.log(base) + 1)
-    core = max(nodes, key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))
-    best, node = core, core
+        n.density = _density([n], share)
+    core = _core(nodes)
+    if not any(isinstance(c, Node) and c.block for c in core.children) or _is_link_list(core):
+        inner = [core]
+    elif core is root:
+        loose = [c for c in core.children if c.tag in PARTS and c.tag != "table" and not _is_link_list(c)]
+        least = (_density(loose, share) if loose else core.density) / 2
+        inner = [c for c in core.children if c in loose or c.density >= least and not _is_link_list(c)]
+    else:
+        inner = [c for c in core.children if c.tag in PARTS and c.tag != "table" or not _is_link_list(c)]
+
+    least = _density(inner, share) / 2
+
+    def belongs(part: Node, above: bool) -> bool:
+        if not part.chars or _is_link_list(part):
+            return False
+        beside = part.tag in PROSE and part.parent is not root
+        return beside or part.density >= least or above and part.heading_chars == part.chars > part.link_chars
+
+    before, after, node = [], [], core
     while node.parent:
+        beside = node.parent.children
+        at = beside.index(node)
+        before.append([c for c in beside[:at] if belongs(c, True)])
+        after += [c for c in beside[at + 1 :] if belongs(c, False)]
         node = node.parent
-        if node.chars / max(1, node.tags) >= root.chars / max(1, root.tags):
-            best = node
-    return best
+    return Node("body", children=[c for part in reversed(before) for c in part] + inner + after)
 
 
 def blocks(node: Node) -> list[str]:

@@ -20,6 +20,25 @@ def test_article_only():
     assert main_text(PAGE).split("\n") == ["Fish & chips", f"{prose} Boldly said twice", "Short.", "First", "Second", prose]
 
 
+MENU = '<div class="box"><ul>' + "".join(f'<li><a href="/{i}">Topic {i}</a></li>' for i in range(12)) + "</ul></div>"
+ADVERT = '<div class="box">Our new kettle boils in a minute, order it today.</div>'
+STORY = [f"Part {i}. " + PROSE.strip() for i in range(4)]
+HALVES = ["".join(f"<p>{p}</p>" for p in half) for half in (STORY[:2], STORY[2:])]
+TEXT = "".join(HALVES)
+
+
+def test_parts_around_the_article_without_telling_names():
+    pages = {
+        "siblings": f'<body>{MENU}{ADVERT}<div class="c1"><h1>Title</h1>{TEXT}</div>{MENU}{ADVERT}</body>',
+        "wrapped": f'<body><div class="w">{MENU}<div>{ADVERT}<div><h1>Title</h1><div>{TEXT}</div></div></div>{MENU}</div></body>',
+        "in the body": f"<body>{MENU}{ADVERT}<h1>Title</h1>{TEXT}{MENU}</body>",
+        "in two containers": f"<body>{MENU}<h1>Title</h1><div>{HALVES[0]}</div>{ADVERT}<div>{HALVES[1]}</div>{MENU}</body>",
+        "in a table": f"<table><tr><td>{MENU}</td><td><h1>Title</h1>{TEXT}</td><td>{ADVERT}</td></tr></table>",
+        "links in the article": f"<body>{MENU}<div><h1>Title</h1>{TEXT}{MENU}</div>{ADVERT}</body>",
+    }
+    assert {k: main_text(p).split("\n") for k, p in pages.items()} == {k: ["Title", *STORY] for k in pages}
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain words", "<p>a < b</p>", "<p>unclosed", "</p></div>x", "<nav>only menu</nav>", "<!-- x", "<script>x", "<p>" * 3000 + "deep" + "<div>" * 3000]
     out = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select("i", extract_text(F.col("html")).alias("t"))
