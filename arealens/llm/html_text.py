@@ -21,7 +21,7 @@ INLINE = {
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
 }
 #: Elements, and words in class, id or role, that mark parts around the article.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "object", "menu", "head"} | RAW
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "svg", "object", "menu"} | RAW
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
@@ -40,6 +40,8 @@ class Node:
     tag: str
     parent: "Node | None" = None
     hidden: bool = False
+    #: Named like a part around the article, or a form.
+    named: bool = False
     children: list = field(default_factory=list)
     block: bool = False
     chars: int = 0
@@ -50,15 +52,13 @@ class Node:
     density: float = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in ASIDE or tag == "header" and parent.tag != "article":
-        return True
-    return any(w in ASIDE_NAMES for names in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", names.lower()))
+def _is_named_aside(tag: str, attributes: str) -> bool:
+    return tag == "form" or any(w in ASIDE_NAMES for names in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", names.lower()))
 
 
 def parse(page: str) -> Node:
-    """The tree of a page without the parts around the article. Unclosed elements end where
-    their parent does or where the next block begins."""
+    """The tree of a page without elements that never hold the article. Unclosed elements end
+    where their parent does or where the next block begins."""
     root = node = Node("body")
     at = 0
     while at < len(page):
@@ -69,7 +69,7 @@ def parse(page: str) -> Node:
             if not node.hidden and m[0][:2] not in ("<!", "<?"):
                 node.children.append(m[0])
             continue
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):  # a head has no text but in elements that are skipped
             continue
         if m[1]:
             above = node
@@ -88,7 +88,8 @@ def parse(page: str) -> Node:
             above = above.parent
         if above.parent and above.tag in ended:
             node = above.parent
-        new = Node(tag, node, node.hidden or _is_aside(tag, m[3], node))
+        hidden = node.hidden or tag in ASIDE or tag == "header" and node.tag != "article"
+        new = Node(tag, node, hidden, not hidden and _is_named_aside(tag, m[3]))
         if not new.hidden:
             node.children.append(new)
         if tag not in VOID and not m[3].endswith("/"):
@@ -124,6 +125,26 @@ def _count(node: Node) -> None:
         node.heading_chars = node.chars
 
 
+def _drop_named(root: Node) -> None:
+    """Remove the elements named like parts around the article.
+
+    Names also tell how a page is laid out ("has-sidebar"), and some pages are one form. So
+    an element that holds over three quarters of the text outside links stays, unless it is
+    a single short line.
+    """
+    nodes = _nodes(root)
+    for node in reversed(nodes):
+        _count(node)
+    text = root.chars - root.link_chars
+    for node in nodes:
+        if node.named:
+            own = node.chars - node.link_chars
+            whole = 4 * own > 3 * text and (own > 300 or any(isinstance(c, Node) for c in node.children))
+            node.hidden = not whole
+    for node in nodes:
+        node.children = [c for c in node.children if isinstance(c, str) or not c.hidden]
+
+
 def _group_lines(node: Node) -> None:
     """Put text that stands between the blocks of `node` into blocks of its own."""
     grouped, run = [], None
@@ -190,6 +211,7 @@ def main_node(root: Node) -> Node:
     several containers), are a title above it, or are paragraphs in a container they share.
     Boxes that are lists of links don't belong, in the core neither.
     """
+    _drop_named(root)
     for node in reversed(_nodes(root)):
         _count(node)
         if any(isinstance(c, Node) and c.block for c in node.children):

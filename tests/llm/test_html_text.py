@@ -39,6 +39,17 @@ def test_parts_around_the_article_without_telling_names():
     assert {k: main_text(p).split("\n") for k, p in pages.items()} == {k: ["Title", *STORY] for k in pages}
 
 
+def test_names_and_forms_around_the_whole_article():
+    layouts = {
+        "layout name": f'<body class="x"><div class="has-sidebar">{MENU}<div>{TEXT}</div><div class="sidebar"><p>More</p></div></div></body>',
+        "negated name": f'<main class="content no-ads">{TEXT}</main><div class="ads"><p>Buy now</p></div>',
+        "form": f'<body><form action="/"><div>{TEXT}</div><form class="newsletter"><p>Mail</p></form></form></body>',
+        "open head": f"<html><head><meta charset=utf-8><title>Site</title><body><div>{TEXT}</div></body></html>",
+        "no body tag": f"<head><title>Site</title><div>{TEXT}</div>",
+    }
+    assert {k: main_text(p).split("\n") for k, p in layouts.items()} == {k: STORY for k in layouts}
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain words", "<p>a < b</p>", "<p>unclosed", "</p></div>x", "<nav>only menu</nav>", "<!-- x", "<script>x", "<p>" * 3000 + "deep" + "<div>" * 3000]
     out = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select("i", extract_text(F.col("html")).alias("t"))
