@@ -142,9 +142,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """Group documents linked by a Jaccard similarity of at least `percent` of their shingles.
 
     `docs` needs `doc_id` (long) and `text`. Returns per input row `doc_id`, `text_id` (tells
-    rows apart that share an id), `n_shingles` and `component_id`, the least id that links
-    lead to. Texts without words have no shingles and no links. Rows without an id group
-    with others but never name a group, unless all its rows lack one; repeated rows stay.
+    rows apart that share an id), `n_shingles`, `component_id`, the least id that links lead
+    to, `group_id` and `is_first`. Texts without words have no shingles, no links and no
+    group. Rows without an id group with others but never name a group, unless all its rows
+    lack one. As ids can be missing or repeated, only `group_id` tells groups apart.
+    `is_first` is true for one row of each group, one with the least id, and for all texts
+    without words.
 
     Documents with the same shingles form one node. Bands of minima put nodes into buckets.
     First every node is compared with the most central node of each of its buckets, the one
@@ -155,14 +158,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     docs = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     signed = stored(
-        docs.select("id", F.xxhash64("text").alias("copy"), _signatures(words)(F.col("text")).alias("s")).select(
-            "id", "copy", "s.n", F.xxhash64("s.n", "s.set_sum", "s.set_xor").alias("node"), "s.bands"
+        docs.select(
+            "id", F.xxhash64("text").alias("copy"), F.monotonically_increasing_id().alias("row"), _signatures(words)(F.col("text")).alias("s")
+        ).select(
+            "id", "copy", "row", "s.n", F.xxhash64("s.n", "s.set_sum", "s.set_xor").alias("node"), "s.bands"
         )
     )
     nodes = stored(
         signed.where("n > 0")
         .groupBy("node")
-        .agg(F.min("n").alias("n"), F.min(F.struct("id", "copy")).alias("first"), F.first("bands").alias("bands"))
+        .agg(F.min("n").alias("n"), F.min(F.struct("id", "copy", "row")).alias("first"), F.first("bands").alias("bands"))
     )
     entries = nodes.select(F.explode("bands").alias("band"), "node", "n")
     sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -171,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     centers = entries.join(met, "node").groupBy("band").agg(F.max_by("node", "met").alias("center"))
     texts = stored(
         met.join(nodes, "node")
-        .select("node", "first.*")
+        .select("node", "first.id", "first.copy")
         .join(docs.withColumn("copy", F.xxhash64("text")).dropDuplicates(["id", "copy"]), ["id", "copy"])
         .select("node", "text")
     )
@@ -187,13 +192,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = links.union(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), texts, words, percent))
 
     found = nodes.join(stored(connected_components(links)), "node", "left").select(
-        "node", "first.id", F.coalesce("component", "node").alias("component")
+        "node", "first", F.coalesce("component", "node").alias("group_id")
+    )
+    least = found.groupBy("group_id").agg(F.min("first").alias("least"))
+    found = found.join(least, "group_id").select(
+        "node", "group_id", F.col("least.id").alias("component_id"), F.col("least.row").alias("first_row")
     )
-    least = found.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = found.join(least, "component").select("node", "component_id")
     return signed.join(found, "node", "left").select(
         F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"),
         F.col("copy").alias("text_id"),
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
+        "group_id",
+        F.coalesce(F.col("row") == F.col("first_row"), F.lit(True)).alias("is_first"),
     )

@@ -78,9 +78,7 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its group of near copies by four-word shingles, and whether it stays."""
     groups = near_duplicate_groups(_table(spark, sf_dir, "documents"), words=4)
-    return groups.select(
-        "doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept")
-    )
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("is_first").alias("kept"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = near_duplicate_groups(docs, words=5, percent=80)
     ident = F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_id").alias("_text"))
-    first = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(ident).alias("first")).select("first.*")
+    first = groups.where("n_shingles > 0 and is_first").select(ident.alias("first")).select("first.*")
     wordless = groups.where("n_shingles = 0").select(ident.alias("first")).select("first.*")
     keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(NO_ID)), "_text": F.xxhash64("text")})
     one_each = keyed.join(first, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"])

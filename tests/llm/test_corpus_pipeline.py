@@ -27,3 +27,9 @@ def test_odd_rows_pass_through(spark, make_docs, sf001):
     # (4, "one") repeats, and documents 6 and 7 are copies.
     assert kept.count() == len(ODD_ROWS) - 2
     assert corpus_pipeline.drop_repeated_lines(spark, docs, sf001).count() == len(ODD_ROWS)
+
+
+def test_texts_without_or_with_repeated_ids_stay(spark, make_docs, sf001):
+    rows = [(None, "one two three four five"), (None, "six seven eight nine ten"), (7, "red green blue"), (7, "salt and pepper")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, make_docs([*rows, (9, "salt and pepper")]), sf001)
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows)

@@ -54,6 +54,18 @@ def test_odd_rows(make_docs):
     check(make_docs(rows), 4)
 
 
+def test_one_row_of_each_group_is_first(make_docs):
+    """Missing and repeated ids don't merge groups of different texts."""
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (7, "red green blue"), (7, "salt and pepper")]
+    rows += [(None, "One two  three four"), (7, "red green blue"), (8, "salt and pepper"), (None, " "), (None, None)]
+    out = near_duplicate_groups(make_docs(rows), 4).collect()
+    assert len({r.group_id for r in out if r.n_shingles}) == 4
+    first = [r for r in out if r.is_first and r.n_shingles]
+    assert len({r.group_id for r in first}) == len(first) == 4
+    assert sorted(r.doc_id or 0 for r in first) == [0, 0, 7, 7]
+    assert all(r.is_first and r.group_id is None for r in out if not r.n_shingles)
+
+
 def test_chains_and_large_groups(make_docs):
     """Made-up words: copies drift, so that only neighbours in a chain are similar."""
     draw = random.Random(3)
