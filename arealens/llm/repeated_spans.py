@@ -15,6 +15,7 @@ from arealens.llm.hashing import RollingHash
 
 #: Bytes of window names that one group of anchors should hold.
 GROUP_BYTES = 8_000_000
+RUNS = "array<struct<anchor: long, part: long, start: long, names: binary, places: binary, low: long, high: long>>"
 ANCHORS = "n_bytes long, anchors array<long>, times array<int>"
 
 
@@ -61,27 +62,62 @@ def _anchors(length: int):
     return F.arrow_udf(find, ANCHORS)
 
 
+def _split(runs: list[dict], length: int) -> list[dict]:
+    """Runs of anchors with many holders, split by window name into the anchor's `parts`.
+
+    Names that occur more than once among `runs` are known to repeat: what they cover is
+    returned as `low` and `high`, and one of each goes on to meet the names of other texts.
+    """
+    if not runs:
+        return []
+    names = np.concatenate([r["names"] for r in runs])
+    _, first, which, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    known = times[which] > 1
+    sent = ~known
+    sent[first] = True
+    out, at = [], 0
+    for r in runs:
+        here = slice(at, at + len(r["names"]))
+        at = here.stop
+        found = np.flatnonzero(known[here])
+        row = {"text": r["text"], "anchor": r["anchor"], "start": r["start"]}
+        if len(found):
+            out.append(row | {"low": r["start"] + int(found[0]), "high": r["start"] + int(found[-1]) + length})
+        places = np.flatnonzero(sent[here]).astype(np.int32)
+        parts = r["names"][places] % np.uint64(r["parts"])
+        for part in np.unique(parts):
+            own = places[parts == part]
+            out.append(row | {"part": int(part), "names": r["names"][own].tobytes(), "places": own.tobytes()})
+    return out
+
+
 def _windows(length: int):
     """Runs of neighbouring windows whose anchor stands in the corpus more than once."""
 
-    def name(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        out = []
-        for text, wanted in zip(texts, repeated):
+    def name(texts: pa.Array, repeated: pa.Array, large: pa.Array) -> pa.Array:
+        out, split = [], []
+        for text, wanted, many in zip(texts, repeated, large):
             hashes, _, anchors = _anchored(_bytes_of(text.as_py()), length)
             names = hashes.windows(length)
             cuts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
             starts, ends = np.append(0, cuts), np.append(cuts, len(anchors))
             open_ = np.isin(anchors[starts], np.array(wanted.as_py(), np.int64).view(np.uint64))
-            out.append(
-                [
-                    {"anchor": int(anchors[s : s + 1].view(np.int64)[0]), "start": s, "names": names[s:e].tobytes()}
-                    for s, e in zip(starts[open_].tolist(), ends[open_].tolist())
-                ]
-            )
-        kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("names", pa.binary())]))
-        return pa.array(out, kind)
-
-    return F.arrow_udf(name, "array<struct<anchor: long, start: long, names: binary>>")
+            parts = {m["anchors"]: m["parts"] for m in many.as_py()}
+            own = []
+            for s, e in zip(starts[open_].tolist(), ends[open_].tolist()):
+                anchor = int(anchors[s : s + 1].view(np.int64)[0])
+                if anchor in parts:
+                    split.append({"text": len(out), "anchor": anchor, "parts": parts[anchor], "start": s, "names": names[s:e]})
+                else:
+                    own.append({"anchor": anchor, "part": 0, "start": s, "names": names[s:e].tobytes()})
+            out.append(own)
+        for run in _split(split, length):
+            out[run.pop("text")].append(run)
+        long, binary = pa.int64(), pa.binary()
+        fields = [("anchor", long), ("part", long), ("start", long), ("names", binary), ("places", binary), ("low", long), ("high", long)]
+        return pa.array(out, pa.list_(pa.struct(fields)))
+
+    return F.arrow_udf(name, RUNS)
 
 
 def _repeats(length: int):
@@ -95,10 +131,12 @@ def _repeats(length: int):
         repeated[order[1:][equal]] = True
         repeated[order[:-1][equal]] = True
         rows, first = [], 0
-        for text, start, own in zip(group["text_id"], group["start"], group["names"]):
+        for text, start, own, places in zip(group["text_id"], group["start"], group["names"], group["places"]):
             found = np.flatnonzero(repeated[first : first + len(own) // 8])
             first += len(own) // 8
             if len(found):  # all windows of a run hold their anchor, so they cover one stretch
+                if places is not None:
+                    found = np.frombuffer(places, np.int32)[found]
                 rows.append((text, start + int(found[0]), start + int(found[-1]) + length))
         return pd.DataFrame(rows, columns=["text_id", "low", "high"])
 
@@ -132,7 +170,8 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Every window of `length` bytes gets a name, and equal names meet by sorting. To name few
     windows, each has an anchor, a part of it that all its copies contain; only windows whose
-    anchor repeats are named. Copies of whole texts are represented by one of them.
+    anchor repeats are named. Copies of whole texts are represented by one of them. Names meet
+    in groups of anchors; an anchor with too many holders for one group is split by name.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     texts = stored(
@@ -142,18 +181,23 @@ def drop_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n_bytes", "anchors", "times")])
     )
     anchors = texts.select("text_id", F.explode(F.arrays_zip("anchors", "times")).alias("a")).select("text_id", "a.*")
-    repeated = stored(anchors.groupBy("anchors").agg(F.sum("times").alias("n")).where("n > 1").select("anchors"))
-    wanted = stored(anchors.join(repeated, "anchors").groupBy("text_id").agg(F.collect_list("anchors").alias("wanted")))
+    run_bytes = 8 * (length - length * 5 // 8 + 1)
+    parts = F.floor(F.col("n") * run_bytes / GROUP_BYTES) + 1
+    repeated = stored(anchors.groupBy("anchors").agg(F.sum("times").alias("n")).where("n > 1").select("anchors", parts.alias("parts")))
+    large = F.collect_list(F.when(F.col("parts") > 1, F.struct("anchors", "parts"))).alias("large")
+    wanted = stored(anchors.join(repeated, "anchors").groupBy("text_id").agg(F.collect_list("anchors").alias("wanted"), large))
     one_each = docs.select("text_id", "text").join(wanted, "text_id").dropDuplicates(["text_id"])
     runs = stored(
-        one_each.select("text_id", F.explode(_windows(length)(F.col("text"), F.col("wanted"))).alias("r")).select("text_id", "r.*")
+        one_each.select("text_id", F.explode(_windows(length)(F.col("text"), F.col("wanted"), F.col("large"))).alias("r")).select("text_id", "r.*")
     )
     groups = (runs.agg(F.sum(F.octet_length("names"))).first()[0] or 0) // GROUP_BYTES + 1
     found = (
-        runs.withColumn("group", F.pmod("anchor", F.lit(groups)))
+        runs.where("names is not null")
+        .withColumn("group", F.pmod(F.pmod("anchor", F.lit(groups)) + F.col("part"), F.lit(groups)))
         .groupBy("group")
         .applyInPandas(_repeats(length), "text_id long, low long, high long")
     )
+    found = found.union(runs.where("low is not null").select("text_id", "low", "high"))
     spans = found.groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.col("n_bytes").alias("high")))
     spans = texts.join(spans, "text_id", "left").select(

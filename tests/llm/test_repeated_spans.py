@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from arealens.llm import repeated_spans
 from arealens.llm.repeated_spans import drop_repeated_spans
 from tests.llm.conftest import ODD_ROWS
 
@@ -43,6 +44,24 @@ def test_passages_of_all_lengths(make_docs):
     assert check(make_docs(rows), 40) > 1000
 
 
+def test_a_passage_in_most_texts_is_spread_over_groups(make_docs, monkeypatch):
+    """Made-up letters around one passage; no group may hold all its windows."""
+    draw = random.Random(4)
+    noise = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage, find = noise(44), repeated_spans._repeats
+
+    def bounded(length):
+        def checked(group):
+            assert sum(map(len, group["names"])) < 16_000
+            return find(length)(group)
+
+        return checked
+
+    monkeypatch.setattr(repeated_spans, "GROUP_BYTES", 4_000)
+    monkeypatch.setattr(repeated_spans, "_repeats", bounded)
+    assert check(make_docs([(i, noise(50) + passage + noise(50)) for i in range(400)]), 40) >= 400 * 44
+
+
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 250")
     assert check(docs, 400) > 1000
