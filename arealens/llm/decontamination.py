@@ -51,7 +51,7 @@ class WindowSearch:
             end += skip
 
 
-def searches(items: list[tuple[str, str | None]], window: int) -> list[WindowSearch]:
+def searches(items: list[tuple[str | None, str | None]], window: int) -> list[WindowSearch]:
     """One search per window length: `window`, and the length of each shorter item."""
     by_length: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
@@ -67,11 +67,12 @@ def find_passages(text: Column, benchmark: DataFrame, window: int = 13, max_byte
     stands in the benchmark, and the `items` (ids as text) that hold such passages.
 
     `benchmark` has `item_id` and `text`. A passage is `window` consecutive words of an item,
-    or a whole shorter item; items without words or id are found nowhere. The benchmark is
+    or a whole shorter item; items without words are found nowhere, and those without an id
+    count in `n_hit` but can't be listed in `items`. The benchmark is
     the stated query set: it is sent to every task after its size is checked against
     `max_bytes`; a larger one must be searched for in parts.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text, more than {max_bytes}; pass it in parts")
@@ -89,7 +90,7 @@ def find_passages(text: Column, benchmark: DataFrame, window: int = 13, max_byte
                 for end, items in s.find(words):
                     hit.update(range(end - s.length, end))
                     found |= items
-            out.append({"n_words": len(words), "n_hit": len(hit), "items": sorted(found)})
+            out.append({"n_words": len(words), "n_hit": len(hit), "items": sorted(found - {None})})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
 
     return F.arrow_udf(search, FOUND)(text)

@@ -21,11 +21,11 @@ def expected(text, items):
     for item, t in items:
         w = words(t)
         n = min(13, len(w))
-        windows = {tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if w and item is not None else set()
+        windows = {tuple(w[i : i + n]) for i in range(len(w) - n + 1)} if w else set()
         for i in range(len(own) - n + 1):
             if tuple(own[i : i + n]) in windows:
                 hit.update(range(i, i + n))
-                found.add(str(item))
+                found |= set() if item is None else {str(item)}
     return len(own), len(hit), sorted(found)
 
 
@@ -42,6 +42,12 @@ def test_odd_rows_and_short_items(spark, make_docs):
     assert check(make_docs(ODD_ROWS), spark.createDataFrame(items, "item_id long, text string"))
 
 
+def test_items_without_an_id_count(spark, make_docs):
+    items = spark.createDataFrame([(None, "red green blue")], "item_id long, text string")
+    found = make_docs([(1, "Red, green, blue!")]).select(find_passages(F.col("text"), items).alias("f")).first().f
+    assert (found.n_hit, found["items"]) == (3, [])
+
+
 def test_documents(spark, sf001):
     assert check(spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/benchmark.parquet"))
 
