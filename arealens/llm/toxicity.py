@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealens.llm.common import stored
+from arealens.llm.common import shared_folder, stored
 
 
 def with_terms(docs: DataFrame) -> DataFrame:
@@ -44,7 +44,10 @@ def learn_toxicity(
     selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(terms)
     machine = FMClassifier(labelCol="label", factorSize=4, stepSize=0.1, maxIter=120, regParam=1e-4, initStd=0.01, seed=seed)
     hashed = HashingTF(inputCol="terms", outputCol="hashed", binary=True, numFeatures=buckets)
-    return Pipeline(stages=[hashed, selector, machine]).fit(rows)
+    path = shared_folder(labelled.sparkSession)
+    Pipeline(stages=[hashed, selector, machine]).fit(rows).save(path)
+    # As loaded, the model is without its training summary, which holds the session and can't go to tasks.
+    return PipelineModel.load(path)
 
 
 def score_toxicity(docs: DataFrame, model: PipelineModel | None) -> DataFrame:

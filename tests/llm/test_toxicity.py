@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arealens.llm.toxicity import learn_toxicity, score_toxicity
@@ -31,6 +32,15 @@ def test_held_out_accuracy(labelled, model):
     assert sum(clean) < 0.01 * len(clean)
 
 
+def test_scores_after_observed_metrics(spark, labelled, model):
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get["n"] == 3
+    fresh = learn_toxicity(labelled.where("doc_id % 5 = 1"), most_rows=300)
+    assert score_toxicity(labelled.limit(20), fresh).count() == 20
+    assert len(score_toxicity(labelled.limit(20), fresh).collect()) == 20
+
+
 def test_odd_rows(make_docs, model):
     out = score_toxicity(make_docs(ODD_ROWS), model).collect()
     assert len(out) == len(ODD_ROWS)
