@@ -15,9 +15,12 @@ from arealens.llm.near_duplicates import near_duplicate_groups
 from arealens.llm.packing import pack_documents
 from arealens.llm.quality_rules import judge_quality
 from arealens.llm.repeated_spans import drop_repeated_spans
+from arealens.llm.resampling import resample_like
 from arealens.llm.sharding import shard_by_metadata
+from arealens.llm.source_divergence import source_divergence
 from arealens.llm.token_counts import count_tokens
 from arealens.llm.toxicity import learn_toxicity, score_toxicity
+from arealens.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -105,3 +108,19 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, sf_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_wording(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten vectors with the greatest inner product to every hundredth vector."""
+    return nearest_vectors(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark in their single words."""
+    drawn = resample_like(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), longest=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
