@@ -64,8 +64,9 @@ KEY = ["lang", "digest", "part"]
 
 def frequent_terms(counted: DataFrame, min_docs: int) -> DataFrame:
     """Digests that at least `min_docs` documents of a language hold, with the least and the
-    greatest term behind each. Only digests are shuffled until the rare ones are gone."""
-    frequent = (
+    greatest term behind each. Only digests are shuffled until the rare ones are gone; the
+    frequent ones are stored first, so that their known size settles how texts are joined."""
+    frequent = stored(
         counted.where("digest is not null")
         .groupBy(*KEY)
         .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_terms").alias("lang_terms"))
