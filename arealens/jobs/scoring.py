@@ -16,17 +16,17 @@ _COMPOSITE_SQL = (
     "(0.35e0 * coalesce(affordability_norm, 0) + 0.2e0 * coalesce(commute_norm, 0)"
     " + 0.25e0 * coalesce(lifestyle_norm, 0) + 0.2e0 * coalesce(growth_norm, 0))"
 )
-_RANKED_SQL = f"""
+RANKED_SQL = f"""
 SELECT r.*, CAST(rank() OVER (ORDER BY composite DESC) AS BIGINT) AS rank
 FROM (SELECT f.*, {_COMPOSITE_SQL} / greatest(0.35e0 + 0.2e0 + 0.25e0 + 0.2e0, 1e-6) AS composite
       FROM ({FACT_SQL}) f) r
 """
-_PASSING_SQL = f"""
-SELECT * FROM ({_RANKED_SQL}) x
+PASSING_SQL = f"""
+SELECT * FROM ({RANKED_SQL}) x
 WHERE coalesce(median_sale_price_12m <= 1200000e0, false) AND coalesce(total_pop >= 500, false)
 """
 
-COMPOSITE_RANKING_SQL = f"SELECT suburb_id, suburb_name, composite, rank FROM ({_RANKED_SQL}) x"
+COMPOSITE_RANKING_SQL = f"SELECT suburb_id, suburb_name, composite, rank FROM ({RANKED_SQL}) x"
 
 RESCORED_FACT_SQL = f"""
 SELECT suburb_id, suburb_name, composite, CAST(rank() OVER (ORDER BY composite DESC) AS BIGINT) AS rank,
@@ -39,7 +39,7 @@ FROM (SELECT *, (0.2e0 * coalesce(affordability_norm, 0) + 0.2e0 * coalesce(comm
 SUBURB_SHORTLIST_SQL = f"""
 SELECT suburb_id, rank, suburb_name, composite, affordability_norm, commute_norm, lifestyle_norm,
        growth_norm, median_sale_price_12m, commute_minutes_cbd, crime_per_1000, price_5yr_cagr
-FROM ({_PASSING_SQL}) p ORDER BY composite DESC, suburb_id LIMIT 20
+FROM ({PASSING_SQL}) p ORDER BY composite DESC, suburb_id LIMIT 20
 """
 
 WEIGHTED_SUM_SQL = f"SELECT suburb_id, suburb_name, {_COMPOSITE_SQL} AS score FROM ({FACT_SQL}) f"
@@ -71,7 +71,7 @@ FROM ({FACT_SQL}) f
 """
 
 SHORTLIST_KPIS_SQL = f"""
-WITH p AS ({_PASSING_SQL}),
+WITH p AS ({PASSING_SQL}),
 t AS (SELECT * FROM p ORDER BY composite DESC, suburb_id LIMIT 5)
 SELECT (SELECT count(*) FROM p) AS n_in_scope,
        (SELECT suburb_name FROM t ORDER BY composite DESC, suburb_id LIMIT 1) AS top_suburb,
@@ -83,7 +83,7 @@ SELECT (SELECT count(*) FROM p) AS n_in_scope,
 MAP_POINTS_SQL = f"""
 SELECT suburb_id, suburb_name, centroid_lat, centroid_lon, composite, rank, median_sale_price_12m,
        commute_minutes_cbd, crime_per_1000, price_5yr_cagr
-FROM ({_PASSING_SQL}) p
+FROM ({PASSING_SQL}) p
 WHERE centroid_lat IS NOT NULL AND centroid_lon IS NOT NULL AND composite IS NOT NULL
 """
 

@@ -15,10 +15,13 @@ def exact_median(
     median_name: str = "median",
     count_name: str = "n",
     maxima: Sequence[str] = (),
+    sums: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact median of `value` per group (mean of the two middle values for an even
     count; NULL values ignored), the group's row count (NULL values included), and the
-    maximum of each column in `maxima` under the same name.
+    maximum of each column in `maxima` and the sum of each in `sums` under the same name.
+    With `weight`, each row stands for as many equal rows as that column says.
 
     The rows are first reduced to a histogram of (group, value) -> count, partially on
     the map side and then shuffled by group *and* value, so a group holding a large
@@ -28,8 +31,11 @@ def exact_median(
     """
     keys = list(keys)
     v = F.col(value)
+    kept = [f"_max_{m}" for m in maxima] + [f"_sum_{s}" for s in sums]
     hist = df.groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_c"), *[F.max(m).alias(f"_max_{m}") for m in maxima]
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_c"),
+        *[F.max(m).alias(f"_max_{m}") for m in maxima],
+        *[F.sum(s).alias(f"_sum_{s}") for s in sums],
     )
     counted = F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0))
     group = Window.partitionBy(*keys)
@@ -37,7 +43,7 @@ def exact_median(
     ranked = hist.select(
         *keys,
         value,
-        *[f"_max_{m}" for m in maxima],
+        *kept,
         F.sum(counted).over(running).alias("_through"),
         F.sum(counted).over(group).alias("_m"),
         F.sum("_c").over(group).alias("_n"),
@@ -53,4 +59,5 @@ def exact_median(
         F.max("_n").alias(count_name),
         ((at(lo_rank).cast("double") + at(hi_rank).cast("double")) / F.lit(2.0)).alias(median_name),
         *[F.max(f"_max_{m}").alias(m) for m in maxima],
+        *[F.sum(f"_sum_{s}").alias(s) for s in sums],
     )

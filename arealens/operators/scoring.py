@@ -101,6 +101,11 @@ def ranked(fact: DataFrame, weights: Weights = Weights()) -> DataFrame:
     return with_global_rank(fact.withColumn("composite", composite_score(weights)), "composite")
 
 
+def ranked_per(fact: DataFrame, group: str, weights: Weights = Weights()) -> DataFrame:
+    """Several facts in one table, each with `composite` and its own `rank`."""
+    return fact.withColumn("composite", composite_score(weights)).withColumn("rank", competition_rank("composite", group))
+
+
 def filtered(ranked_fact: DataFrame, s: ShortlistParams = ShortlistParams()) -> DataFrame:
     """Rows of a ranked fact that pass the budget and population filters."""
     return ranked_fact.where(passes_filters(s.under_budget, s.budget, s.min_pop))

@@ -1,8 +1,8 @@
-"""Whole-column statistics applied back to every row: z-scores and clipped 0-100 scales.
+"""Column statistics applied back to every row: z-scores and clipped 0-100 scales.
 
-Each statistic is a one-row aggregate used through a scalar subquery, which Spark
+A statistic of all rows is a one-row aggregate used through a scalar subquery, which Spark
 computes once and hands to every task; no row is joined to it and nothing is
-collected to the driver.
+collected to the driver. Statistics of groups are joined to their rows.
 """
 
 from __future__ import annotations
@@ -13,24 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_zscores(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add one z-score column per (name -> expression).
+def _with_statistics(df: DataFrame, statistics: Column, name: str, by: Sequence[str]) -> DataFrame:
+    """Bind an aggregate, of all rows or of the row's group, to every row as column `name`."""
+    if not by:
+        return df.withColumn(name, df.select(statistics).scalar())
+    return df.join(df.groupBy(*by).agg(statistics.alias(name)), list(by))
+
+
+def with_zscores(df: DataFrame, columns: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add one z-score column per (name -> expression), over all rows or within the groups `by`.
 
     z = (x - mean) / population standard deviation over the non-NULL values. If that
     deviation is 0 or undefined, every row, NULL ones included, gets 0.0. A column of one
     value counts as such even where rounding leaves a tiny deviation."""
-    moments = df.select(
-        F.struct(
-            *[
-                F.struct(
-                    F.avg(e).alias("mean"), F.stddev_pop(e).alias("sd"), (F.min(e) == F.max(e)).alias("constant")
-                ).alias(f"m{i}")
-                for i, e in enumerate(columns.values())
-            ]
-        )
-    ).scalar()
+    moments = F.struct(
+        *[
+            F.struct(
+                F.avg(e).alias("mean"), F.stddev_pop(e).alias("sd"), (F.min(e) == F.max(e)).alias("constant")
+            ).alias(f"m{i}")
+            for i, e in enumerate(columns.values())
+        ]
+    )
     # Bound once as a column so every reference reads the same computed statistic.
-    out = df.withColumn("_moments", moments)
+    out = _with_statistics(df, moments, "_moments", by)
     for i, (name, e) in enumerate(columns.items()):
         m = F.col(f"_moments.m{i}")
         sd = m["sd"]
@@ -41,22 +46,18 @@ def with_zscores(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def with_clipped_scores(
-    df: DataFrame, columns: dict[str, str], low: float = 0.01, high: float = 0.99
+    df: DataFrame, columns: dict[str, str], low: float = 0.01, high: float = 0.99, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one 0-100 score per (output name -> input column).
+    """Add one 0-100 score per (output name -> input column), scaled over all rows or within the
+    groups `by`.
 
     The input is clamped to its `low` and `high` linearly interpolated quantiles and
     scaled so the clamped extremes map to 0 and 100. An all-NULL column gives NULL;
     equal quantiles give 50.0 on every row; NULL inputs otherwise stay NULL."""
-    q = df.select(
-        F.struct(
-            *[
-                F.percentile(F.col(src), [low, high]).alias(f"q{i}")
-                for i, src in enumerate(columns.values())
-            ]
-        )
-    ).scalar()
-    out = df.withColumn("_quantiles", q)
+    quantiles = F.struct(
+        *[F.percentile(F.col(src), [low, high]).alias(f"q{i}") for i, src in enumerate(columns.values())]
+    )
+    out = _with_statistics(df, quantiles, "_quantiles", by)
     for i, (name, src) in enumerate(columns.items()):
         qs = F.col(f"_quantiles.q{i}")
         lo, hi = qs[0], qs[1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,10 +55,13 @@ def join_star(
     growth: DataFrame,
     offences: DataFrame,
     commute: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Left-join the five suburb-grain stage tables to the dimension by suburb_id."""
+    """Left-join the five suburb-grain stage tables to the dimension by suburb_id.
+
+    With `by`, the dimension and the growth table have one row per group and suburb."""
     return (
-        dim.select("suburb_id", "suburb_name", "centroid_lat", "centroid_lon", "area_sqkm")
+        dim.select(*by, "suburb_id", "suburb_name", "centroid_lat", "centroid_lon", "area_sqkm")
         .join(population.select("suburb_id", "total_pop"), "suburb_id", "left")
         .join(
             medians.select("suburb_id", "median_hhd_inc_weekly", "median_rent_weekly", "median_age"),
@@ -64,17 +69,17 @@ def join_star(
             "left",
         )
         .join(
-            growth.select("suburb_id", "median_sale_price_12m", "n_sales_12m", "price_5yr_cagr"),
-            "suburb_id",
+            growth.select(*by, "suburb_id", "median_sale_price_12m", "n_sales_12m", "price_5yr_cagr"),
+            [*by, "suburb_id"],
             "left",
         )
         .join(offences.select("suburb_id", "offences_12mo", "crime_per_1000"), "suburb_id", "left")
         .join(commute.select("suburb_id", "distance_km", "commute_minutes_cbd"), "suburb_id", "left")
-        .select(*STAR_COLUMNS)
+        .select(*by, *STAR_COLUMNS)
     )
 
 
-def with_lifestyle(star: DataFrame) -> DataFrame:
+def with_lifestyle(star: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add z_low_crime, z_income and lifestyle_raw (mean of the non-NULL z-scores)."""
     z = with_zscores(
         star,
@@ -82,17 +87,19 @@ def with_lifestyle(star: DataFrame) -> DataFrame:
             "z_low_crime": -F.col("crime_per_1000"),
             "z_income": F.col("median_hhd_inc_weekly").cast("double"),
         },
+        by,
     )
     return z.withColumn("lifestyle_raw", row_mean(["z_low_crime", "z_income"]))
 
 
-def score_pillars(star: DataFrame, p: FactParams = FactParams()) -> DataFrame:
-    """Raw and 0-100 pillars for every dimension row, priced or not.
+def score_pillars(star: DataFrame, p: FactParams = FactParams(), by: Sequence[str] = ()) -> DataFrame:
+    """Raw and 0-100 pillars for every dimension row, priced or not; scaled within the groups `by`.
 
     Statistics use all suburbs, so unpriced ones still shape the commute and lifestyle
     scales; they are dropped only afterwards by `build_fact`."""
     price = F.col("median_sale_price_12m")
-    raw = with_lifestyle(star).select(
+    raw = with_lifestyle(star, by).select(
+        *by,
         *STAR_COLUMNS,
         F.try_divide(F.lit(p.budget) - price, price).alias("affordability_raw"),
         (-F.col("commute_minutes_cbd")).alias("commute_raw"),
@@ -109,8 +116,9 @@ def score_pillars(star: DataFrame, p: FactParams = FactParams()) -> DataFrame:
         },
         p.clip_low,
         p.clip_high,
+        by,
     )
-    return scored.select(*FACT_COLUMNS)
+    return scored.select(*by, *FACT_COLUMNS)
 
 
 def build_fact(scored: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +26,46 @@ def base_window(as_of: dt.date, g: GrowthParams = GrowthParams()) -> Column:
     )
 
 
-def _windowed(staged: DataFrame, as_of: dt.date, g: GrowthParams) -> DataFrame:
-    label = F.when(recent_window(as_of, g), "recent").when(base_window(as_of, g), "base")
-    return staged.select("suburb_id", label.alias("window"), "price").where(F.col("window").isNotNull())
+def window_label(as_of: dt.date, g: GrowthParams = GrowthParams()) -> Column:
+    """'recent', 'base' or NULL."""
+    return F.when(recent_window(as_of, g), "recent").when(base_window(as_of, g), "base")
+
+
+def _windowed(staged: DataFrame, as_of: dt.date, g: GrowthParams, by: Sequence[str] = ()) -> DataFrame:
+    labelled = staged.select(*by, "suburb_id", window_label(as_of, g).alias("window"), "price")
+    return labelled.where(F.col("window").isNotNull())
+
+
+def medians_of(windowed: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Exact median price and count per suburb and `window`, within the groups `by`."""
+    keys = [*by, "suburb_id", "window"]
+    med = exact_median(windowed, keys, "price", "median_price", "n_sales", weight=weight)
+    return med.select(*keys, "median_price", F.col("n_sales").cast("long").alias("n_sales"))
 
 
 def window_medians(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
     """Exact median price and count per suburb and window ('recent' or 'base'), from a
     price histogram so a suburb holding many sales does not land in one task."""
-    med = exact_median(_windowed(staged, as_of, g), ["suburb_id", "window"], "price", "median_price", "n_sales")
-    return med.select("suburb_id", "window", "median_price", F.col("n_sales").cast("long").alias("n_sales"))
+    return medians_of(_windowed(staged, as_of, g))
 
 
-def price_growth(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
+def price_growth(
+    staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams(), by: Sequence[str] = ()
+) -> DataFrame:
     """One row per suburb with a recent sale: recent median and count, base count (NULL
-    when zero) and the guarded growth rate.
+    when zero) and the guarded growth rate. With `by`, one per group of sales and suburb.
 
     Both windows come from one scan of the staged sales; the exact medians come from a
     histogram of (suburb, window, price) counts."""
-    med = window_medians(staged, as_of, g)
+    return growth_of(medians_of(_windowed(staged, as_of, g, by), by), g, by)
+
+
+def growth_of(medians: DataFrame, g: GrowthParams = GrowthParams(), by: Sequence[str] = ()) -> DataFrame:
+    """Both windows' medians side by side, with the growth between them."""
     recent = F.col("window") == "recent"
     base = F.col("window") == "base"
     agg = (
-        med.groupBy("suburb_id")
+        medians.groupBy(*by, "suburb_id")
         .agg(
             F.max(F.when(recent, F.col("median_price"))).alias("p_now"),
             F.max(F.when(recent, F.col("n_sales"))).alias("n_now"),
@@ -57,6 +75,7 @@ def price_growth(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthPara
         .where(F.col("n_now") > 0)
     )
     return agg.select(
+        *by,
         "suburb_id",
         F.col("p_now").cast("double").alias("median_sale_price_12m"),
         F.col("n_now").cast("long").alias("n_sales_12m"),

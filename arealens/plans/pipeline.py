@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arealens.config import PipelineParams
 from arealens.plans import census, commute, dimension, fact, growth, offences, sales
@@ -106,17 +107,28 @@ class AreaPipeline:
             star = fact.join_star(
                 self.dimension, self.population, self.medians, self.growth, self.offences, self.commute
             )
-            if self.run is None:
-                # Suburb grain: cut the lineage so the statistics passes read it once.
-                # Persisting first lets the checkpoint write reuse the computed rows
-                # instead of computing the star a second time.
-                ensure_checkpoint_dir(self.spark)
-                cached = star.persist()
-                star = cached.checkpoint(eager=True)
-                cached.unpersist()
-            self._frames["star"] = star
+            self._frames["star"] = star if self.run is not None else self._cut(star)
         return self._frames["star"]
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a suburb-grain table so that the statistics passes read it once."""
+        # Persisting first lets the checkpoint write reuse the computed rows
+        # instead of computing them a second time.
+        ensure_checkpoint_dir(self.spark)
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+
+    def fact_per(self, group: str, values: Column, growth: DataFrame) -> DataFrame:
+        """One fact for each value of the array `values`, from the `growth` of that group's sales.
+
+        `growth` has a column `group`. Each fact has its own scales and drops its own unpriced
+        suburbs; whatever doesn't come from sales is the same in all."""
+        dim = self.dimension.withColumn(group, F.explode(values))
+        star = fact.join_star(dim, self.population, self.medians, growth, self.offences, self.commute, [group])
+        return fact.build_fact(fact.score_pillars(self._cut(star), self.params.fact, [group]))
+
     @property
     def scored(self) -> DataFrame:
         """Raw and normalised pillars for every dimension row, before the price filter."""

@@ -68,7 +68,12 @@ def stage_sales(
     The dimension is broadcast after a size check, so sales are neither shuffled nor
     skewed by a suburb that holds many of them."""
     since = years_before(as_of, p.history_years)
-    sales = valid_sales(raw, p).where(F.col("sale_date").cast("timestamp_ntz") >= since)
+    return attach_suburbs(valid_sales(raw, p).where(F.col("sale_date").cast("timestamp_ntz") >= since), dim)
+
+
+def attach_suburbs(sales: DataFrame, dim: DataFrame, *carried: Column) -> DataFrame:
+    """Staged columns of valid sales for every dimension row with an equal name key, and the
+    `carried` columns of the records."""
     d = dim.select("suburb_id", "suburb_name", F.col("suburb_name_norm").alias("locality_key"))
     return join_small(sales, d, "locality_key", "inner").select(
         "suburb_id",
@@ -78,6 +83,7 @@ def stage_sales(
         F.col("sale_date").cast("timestamp_ntz").alias("contract_date"),
         round_half_even_long("sale_price").alias("price"),
         F.col("primary_purpose").alias("purpose"),
+        *carried,
     )
 
 
