@@ -16,16 +16,16 @@ def bbox_midpoint(lo: Column | str, hi: Column | str) -> Column:
 
 
 def haversine_km(
-    lat: Column | str, lon: Column | str, anchor_lat: float, anchor_lon: float, radius_km: float
+    lat: Column | str, lon: Column | str, anchor_lat: float | Column, anchor_lon: float | Column, radius_km: float
 ) -> Column:
-    """Great-circle distance in km from (lat, lon) to a fixed anchor.
+    """Great-circle distance in km from (lat, lon) to an anchor, a fixed one or another column's.
 
     Differences are taken in degrees and then converted to radians. The asin argument
     is clamped to 1 so rounding just above 1 cannot produce NaN; NULL stays NULL.
     """
     lat, lon = col_of(lat), col_of(lon)
     phi1 = F.radians(lat)
-    phi2 = F.lit(math.radians(anchor_lat))
+    phi2 = F.radians(anchor_lat) if isinstance(anchor_lat, Column) else F.lit(math.radians(anchor_lat))
     dphi = F.radians(lat - F.lit(anchor_lat))
     dlam = F.radians(lon - F.lit(anchor_lon))
     a = F.pow(F.sin(dphi / 2.0), 2.0) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlam / 2.0), 2.0)
