@@ -24,7 +24,7 @@ from arealens.plans.dimension import in_state_condition
 from arealens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, NORM_PILLARS, RAW_PILLARS
 from arealens.plans.offences import match_summary
 from arealens.plans.pipeline import AreaPipeline
-from arealens.plans.quality import dropped_suburbs_report, sales_staging_report
+from arealens.plans.quality import dropped_suburbs_report
 from arealens.plans.sales import valid_sales
 from arealens.sources.csv_io import read_csv_typed
 from arealens.sources.store import StageStore
@@ -163,9 +163,7 @@ def refresh(
     fact = pipe.build_all()
     if "fact_csv" not in pipe.run.committed():
         pipe.run.write_csv("fact_csv", fact.select(*FACT_COLUMNS), single_file=True)
-    store_report(
-        pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, pipe.staged_sales, pipe.params.sales)
-    )
+    store_report(pipe, "report_sales_staging", pipe.sales_report)
     store_report(pipe, "report_offence_match", lambda: match_summary(pipe.offences))
     store_report(pipe, "report_fact_coverage", lambda: column_coverage(fact, FACT_COLUMNS))
     store_report(pipe, "report_dropped_suburbs", lambda: dropped_suburbs_report(pipe.dimension, fact))

@@ -190,10 +190,14 @@ FROM property_sales GROUP BY ALL_COLUMNS HAVING count(*) >= 2
 
 
 def repeated_sale_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records delivered more than once with identical content in all columns."""
-    raw = RawTables(spark, tables_dir).property_sales
+    """Records delivered more than once with identical content in all columns.
+
+    Only records whose fingerprint occurs twice are compared in full."""
+    raw = RawTables(spark, tables_dir).property_sales.withColumn("fingerprint", F.xxhash64(*PROPERTY_SALES_COLUMNS))
+    repeated = raw.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
-        raw.groupBy(*PROPERTY_SALES_COLUMNS)
+        raw.join(repeated, "fingerprint", "left_semi")
+        .groupBy(*PROPERTY_SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("dealing_number", "property_id", "download_datetime", "copies")

@@ -16,7 +16,6 @@ from arealens.config import DEFAULT_AS_OF, PipelineParams
 from arealens.functions.text import WHITESPACE
 from arealens.jobs.common import store_report, stored_pipeline
 from arealens.plans.offences import match_summary
-from arealens.plans.quality import sales_staging_report
 from arealens.sources.store import StageStore
 
 # The white-space set as a DuckDB expression, for trim(text, characters).
@@ -171,7 +170,7 @@ def stage_property_sales(
     counts and the valid contract-date range beside it in the same run."""
     pipe = stored_pipeline(spark, tables_dir, _params(as_of), store)
     staged = pipe.staged_sales
-    store_report(pipe, "report_sales_staging", lambda: sales_staging_report(pipe.raw.property_sales, staged))
+    store_report(pipe, "report_sales_staging", pipe.sales_report)
     return staged
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from arealens.config import PipelineParams
-from arealens.plans import census, commute, dimension, fact, growth, offences, sales
+from arealens.plans import census, commute, dimension, fact, growth, offences, quality, sales
 from arealens.sources.store import StageRun, ensure_checkpoint_dir
 from arealens.sources.tables import RawTables
 
@@ -33,6 +33,7 @@ class AreaPipeline:
         self.params = params
         self.run = run
         self._frames: dict[str, DataFrame] = {}
+        self._outcome: Observation | None = None
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._frames:
@@ -56,12 +57,19 @@ class AreaPipeline:
 
     @property
     def staged_sales(self) -> DataFrame:
-        return self._stage(
-            "stg_vg_sales",
-            lambda: sales.stage_sales(
-                self.raw.property_sales, self.dimension, self.params.as_of, self.params.sales
-            ),
-        )
+        def build() -> DataFrame:
+            # A stored stage is written right away, so its outcome is there for the report.
+            self._outcome = Observation() if self.run is not None else None
+            return sales.stage_sales(
+                self.raw.property_sales, self.dimension, self.params.as_of, self.params.sales, self._outcome
+            )
+
+        return self._stage("stg_vg_sales", build)
+
+    def sales_report(self) -> DataFrame:
+        """Counts and dates of the raw, valid and staged sales, from the pass that staged them."""
+        staged = self.staged_sales
+        return quality.sales_staging_report(self.raw.property_sales, staged, self.params.sales, self._outcome)
 
     @property
     def population(self) -> DataFrame:

@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arealens.config import SalesParams
-from arealens.plans.sales import has_price, is_residential, parsed_contract_date, parsed_price
-
-
-def sales_staging_report(raw: DataFrame, staged: DataFrame, p: SalesParams = SalesParams()) -> DataFrame:
-    """Raw, valid and staged record counts and the contract-date range of valid records,
-    from one pass over the raw records plus the staged table's count."""
-    date = parsed_contract_date()
-    valid = is_residential(p) & has_price(parsed_price(), p) & date.isNotNull()
-    staged_rows = staged.agg(F.count(F.lit(1))).scalar()
-    return raw.agg(
-        F.count(F.lit(1)).alias("raw_records"),
-        F.count_if(valid).alias("valid_records"),
-        F.min(F.when(valid, date)).alias("first_valid_date"),
-        F.max(F.when(valid, date)).alias("last_valid_date"),
-    ).select(
-        "raw_records",
-        "valid_records",
-        staged_rows.alias("staged_records"),
-        "first_valid_date",
-        "last_valid_date",
-    )
+from arealens.plans.sales import valid_sales
+
+REPORT_SCHEMA = "raw_records long, valid_records long, staged_records long, first_valid_date date, last_valid_date date"
+
+
+def sales_staging_report(
+    raw: DataFrame, staged: DataFrame, p: SalesParams = SalesParams(), outcome: Observation | None = None
+) -> DataFrame:
+    """Raw, valid and staged record counts and the contract-date range of valid records.
+
+    Taken from what was observed while staging; without that, the raw records are read again."""
+    if outcome is None:
+        outcome = Observation()
+        valid_sales(raw, p, outcome).agg(F.count(F.lit(1))).collect()
+    seen = outcome.get | {"staged_records": staged.count()}
+    return raw.sparkSession.createDataFrame([seen], REPORT_SCHEMA)
 
 
 def dropped_suburbs_report(dim: DataFrame, fact: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arealens.config import SalesParams
@@ -45,30 +45,43 @@ def has_price(price: Column, p: SalesParams = SalesParams()) -> Column:
     return F.coalesce(price > F.lit(p.min_price), F.lit(False))
 
 
-def valid_sales(raw: DataFrame, p: SalesParams = SalesParams()) -> DataFrame:
+def valid_sales(
+    raw: DataFrame, p: SalesParams = SalesParams(), outcome: Observation | None = None
+) -> DataFrame:
     """Records that are residential, priced above the minimum and dated, with the parsed
-    price (`sale_price`), date (`sale_date`) and locality key (`locality_key`)."""
+    price (`sale_price`), date (`sale_date`) and locality key (`locality_key`).
+
+    `outcome` observes `raw_records`, `valid_records` and the `first_valid_date` and
+    `last_valid_date` while the records are read; all of them are then read."""
     # Plain comparisons, not the NULL-safe forms, so the nature test reaches the Parquet
     # scan as a pushed filter; a NULL comparison drops the row either way.
-    return (
-        raw.where(F.col("nature_of_property") == F.lit(p.nature))
-        .withColumn("sale_price", parsed_price())
-        .withColumn("sale_date", parsed_contract_date())
-        .where((F.col("sale_price") > F.lit(p.min_price)) & F.col("sale_date").isNotNull())
-        .withColumn("locality_key", locality_key())
+    residential = F.col("nature_of_property") == F.lit(p.nature)
+    valid = residential & (F.col("sale_price") > F.lit(p.min_price)) & F.col("sale_date").isNotNull()
+    parsed = (raw.where(residential) if outcome is None else raw).withColumns(
+        {"sale_price": parsed_price(), "sale_date": parsed_contract_date()}
     )
+    if outcome is not None:
+        parsed = parsed.observe(
+            outcome,
+            F.count(F.lit(1)).alias("raw_records"),
+            F.count_if(valid).alias("valid_records"),
+            F.min(F.when(valid, F.col("sale_date"))).alias("first_valid_date"),
+            F.max(F.when(valid, F.col("sale_date"))).alias("last_valid_date"),
+        )
+    return parsed.where(valid).withColumn("locality_key", locality_key())
 
 
 def stage_sales(
-    raw: DataFrame, dim: DataFrame, as_of: dt.date, p: SalesParams = SalesParams()
+    raw: DataFrame, dim: DataFrame, as_of: dt.date, p: SalesParams = SalesParams(), outcome: Observation | None = None
 ) -> DataFrame:
     """Valid sales attached to every dimension row with an equal name key, cut to the last
-    `history_years` years (no upper bound). Repeated records stay repeated.
+    `history_years` years (no upper bound). Repeated records stay repeated. `outcome` is
+    that of `valid_sales`.
 
     The dimension is broadcast after a size check, so sales are neither shuffled nor
     skewed by a suburb that holds many of them."""
     since = years_before(as_of, p.history_years)
-    return attach_suburbs(valid_sales(raw, p).where(F.col("sale_date").cast("timestamp_ntz") >= since), dim)
+    return attach_suburbs(valid_sales(raw, p, outcome).where(F.col("sale_date").cast("timestamp_ntz") >= since), dim)
 
 
 def attach_suburbs(sales: DataFrame, dim: DataFrame, *carried: Column) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Spark cannot split a ZIP member, so parallelism comes from the archives: the files
 are listed without reading their content, spread one archive per task, and each
-task streams the matching members through a CSV reader in bounded batches. Nothing
-is held whole in memory and the 2 GiB limit of `binaryFile` content does not apply.
+task streams the matching members through a CSV reader in bounded batches. From a store
+that isn't mounted as a folder, Spark reads the archives, each whole, up to `LARGEST_READ`
+bytes; larger ones are streamed from there too, where pyarrow knows the store.
 Columns are chosen by header name and typed afterwards by Spark. An empty unquoted
 field is NULL; a quoted empty field is the empty string.
 """
@@ -22,24 +23,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealens.sources.files import is_local
+
 BLOCK_BYTES = 8 << 20
+LARGEST_READ = 1 << 30
 
 
 def list_archives(spark: SparkSession, source: str, glob: str = "*.zip") -> DataFrame:
-    """Paths of the archives under `source`, one row each; file content is not read."""
-    return (
+    """`path` of each archive under `source`, and its `content` where only Spark may reach it."""
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(source)
-        .select("path")
+    )
+
+    def streamed(found: DataFrame) -> DataFrame:
+        paths = found.select("path", F.lit(None).cast("binary").alias("content"))
+        return paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+
+    if is_local(spark, source):
+        return streamed(files)
+    return files.where(F.col("length") <= LARGEST_READ).select("path", "content").union(
+        streamed(files.where(F.col("length") > LARGEST_READ))
     )
 
 
-def open_input(uri: str):
-    """A seekable binary stream of a file on any filesystem pyarrow understands."""
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.open_input_file(path)
+def open_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile]]:
+    """Path and open archive of each row of `list_archives`, one after another."""
+    for batch in batches:
+        for uri, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            if content.is_valid:
+                opened = pa.BufferReader(content.as_buffer())
+            else:
+                fs, path = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+                opened = fs.open_input_file(path)
+            with opened, zipfile.ZipFile(opened) as archive:
+                yield uri, archive
 
 
 def member_header(zf: zipfile.ZipFile, member: str) -> list[str]:
@@ -96,20 +116,15 @@ def scan_zipped_csv(
     arrow_schema = pa.schema([(f.name, pa.string()) for f in text_schema.fields])
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for uri in b.column("path").to_pylist():
-                with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
-                    members = [m for m in zf.namelist() if pattern.search(m)]
-                    for member in members:
-                        for rb in _member_batches(zf, member, headers, optional):
-                            n = rb.num_rows
-                            arrays = [rb.column(h) for h in headers]
-                            arrays += [pa.array([uri] * n, pa.string()), pa.array([member] * n, pa.string())]
-                            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    paths = list_archives(spark, source)
-    spread = paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    text = spread.mapInArrow(land, text_schema)
+        for uri, zf in open_archives(batches):
+            for member in filter(pattern.search, zf.namelist()):
+                for rb in _member_batches(zf, member, headers, optional):
+                    n = rb.num_rows
+                    arrays = [rb.column(h) for h in headers]
+                    arrays += [pa.array([uri] * n, pa.string()), pa.array([member] * n, pa.string())]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    text = list_archives(spark, source).mapInArrow(land, text_schema)
     return text.select(
         *[
             F.col(f"c{i}").cast(dtype).alias(name)

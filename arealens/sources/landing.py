@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arealens.sources.archives import list_archives, member_header, open_input, scan_zipped_csv
+from arealens.sources.archives import list_archives, member_header, open_archives, scan_zipped_csv
 from arealens.sources.shapefile import scan_boundaries
 
 # Headers of the bulk sales file, in file order, with the landed names and types.
@@ -108,11 +107,9 @@ def offence_headers(spark: SparkSession, source: str, member_pattern: str) -> li
     pattern = re.compile(member_pattern)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for uri in b.column("path").to_pylist():
-                with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
-                    for member in filter(pattern.search, zf.namelist()):
-                        yield pa.record_batch([pa.array(member_header(zf, member), pa.string())], ["header"])
+        for _, zf in open_archives(batches):
+            for member in filter(pattern.search, zf.namelist()):
+                yield pa.record_batch([pa.array(member_header(zf, member), pa.string())], ["header"])
 
     # Distinct headers only: a label or month each, however many archives there are.
     found = {r["header"] for r in list_archives(spark, source).mapInArrow(read, "header string").distinct().collect()}

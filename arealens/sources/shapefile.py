@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from arealens.sources.archives import list_archives, open_input
+from arealens.sources.archives import list_archives, open_archives
 
 BATCH_ROWS = 10_000
 BOUNDS = ("lon_min", "lat_min", "lon_max", "lat_max")
@@ -130,16 +130,12 @@ def scan_boundaries(
     wanted = [n.upper() for n in names]
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for uri in b.column("path").to_pylist():
-                with open_input(uri) as fh, zipfile.ZipFile(fh) as zf:
-                    for shp, dbf in _members(zf):
-                        with zf.open(shp) as fs, zf.open(dbf) as fd:
-                            yield from _pair_batches(fs, fd, wanted, arrow_schema, encoding)
-
-    paths = list_archives(spark, source)
-    spread = paths.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    text = spread.mapInArrow(land, text_schema)
+        for _, zf in open_archives(batches):
+            for shp, dbf in _members(zf):
+                with zf.open(shp) as fs, zf.open(dbf) as fd:
+                    yield from _pair_batches(fs, fd, wanted, arrow_schema, encoding)
+
+    text = list_archives(spark, source).mapInArrow(land, text_schema)
     return text.select(
         *[text[n.lower()].cast(t).alias(n.lower()) for n, t in attributes], *BOUNDS
     )

@@ -8,8 +8,7 @@ attempt, and readers take the newest commit. Old attempts can be removed by a
 retention job that knows they are no longer read.
 
 A commit record is one small JSON file written under a temporary name and renamed
-into the log folder, so a record is either whole or absent (object stores, where a
-single upload is already atomic, write it directly).
+within the log folder, so a record is either whole or absent.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ import datetime as dt
 import json
 import uuid
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arealens.sources.files import read_texts, write_text
+
 LOG_FIELDS = ("run_id", "stage", "path", "format", "rows", "committed_at", "inputs")
 LOG_SCHEMA = "run_id string, stage string, path string, format string, rows long, committed_at string, inputs string"
 
@@ -51,37 +51,14 @@ def new_run_id() -> str:
     return f"{_now()}-{uuid.uuid4().hex[:8]}"
 
 
-def _read_records(folder: str, recursive: bool = False) -> list[dict]:
-    """Commit records in `folder`; with `recursive`, in every `_log` folder below it."""
-    fs, base = pafs.FileSystem.from_uri(folder)
-    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True, recursive=recursive))
-    out = []
-    for info in infos:
-        parts = info.path.rstrip("/").split("/")
-        name = parts[-1]
-        if info.type != pafs.FileType.File or not name.endswith(".json") or name.startswith("."):
-            continue
-        if recursive and (len(parts) < 2 or parts[-2] != "_log"):
-            continue
-        with fs.open_input_stream(info.path) as f:
-            out.append(json.loads(f.read().decode("utf-8")))
-    return out
-
-
-def _write_record(folder: str, record: dict) -> None:
+def _read_records(spark: SparkSession, folder: str) -> list[dict]:
+    """Commit records in `folder`, which may be a pattern of folders."""
+    return [json.loads(text) for text in read_texts(spark, f"{folder}/*.json")]
+
+
+def _write_record(spark: SparkSession, folder: str, record: dict) -> None:
     """Add a commit record to `folder`, whole or not at all."""
-    fs, base = pafs.FileSystem.from_uri(folder)
-    fs.create_dir(base, recursive=True)
-    name = f"{record['committed_at']}-{record['stage']}.json"
-    payload = json.dumps(record).encode("utf-8")
-    if isinstance(fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
-        tmp = f"{base}/.{name}.{uuid.uuid4().hex[:8]}"
-        with fs.open_output_stream(tmp) as f:
-            f.write(payload)
-        fs.move(tmp, f"{base}/{name}")
-    else:
-        with fs.open_output_stream(f"{base}/{name}") as f:
-            f.write(payload)
+    write_text(spark, f"{folder}/{record['committed_at']}-{record['stage']}.json", json.dumps(record))
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
@@ -119,7 +96,7 @@ class StageStore:
         """The newest version of a stage built from `inputs` in any run, if there is one.
 
         Reads one small folder, however many runs the store holds."""
-        records = _read_records(self.by_inputs(inputs, stage))
+        records = _read_records(self.spark, self.by_inputs(inputs, stage))
         if not records:
             return None
         newest = max(records, key=lambda r: (r["committed_at"], r["run_id"]))
@@ -130,7 +107,7 @@ class StageStore:
 
     def commit_records(self) -> list[dict]:
         """Every commit record of every run."""
-        return _read_records(f"{self.root}/runs", recursive=True)
+        return _read_records(self.spark, f"{self.root}/runs/*/_log")
 
     def commits(self) -> DataFrame:
         """Every commit record of every run, as a DataFrame."""
@@ -164,7 +141,7 @@ class StageRun:
         happen, so one process driving a run never re-reads it."""
         if self._committed is None:
             out: dict[str, dict] = {}
-            for r in sorted(_read_records(f"{self.root}/_log"), key=lambda r: r["committed_at"]):
+            for r in sorted(_read_records(self.spark, f"{self.root}/_log"), key=lambda r: r["committed_at"]):
                 out[r["stage"]] = r
             self._committed = out
         return dict(self._committed)
@@ -172,9 +149,9 @@ class StageRun:
     def _commit(self, stage: str, path: str, fmt: str, rows: int) -> None:
         committed = self.committed()
         record = dict(zip(LOG_FIELDS, (self.run_id, stage, path, fmt, rows, _now(), self.inputs)))
-        _write_record(f"{self.root}/_log", record)
+        _write_record(self.spark, f"{self.root}/_log", record)
         if self.inputs and fmt == "parquet":
-            _write_record(self.store.by_inputs(self.inputs, stage), record)
+            _write_record(self.spark, self.store.by_inputs(self.inputs, stage), record)
         committed[stage] = record
         self._committed = committed
 

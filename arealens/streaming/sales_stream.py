@@ -3,7 +3,7 @@
 Every query keeps its progress in a checkpoint folder, so a stopped query restarts
 where it stopped. Row outputs go to a Parquet file sink, whose commit log makes each
 micro-batch appear exactly once. Aggregates run in complete mode: their state holds
-one row per group (a suburb name or a delivery day) and every micro-batch commits a
+one row per group (a suburb name and price, or a delivery day) and every micro-batch commits a
 full snapshot to a stage store, so readers always see a whole result.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arealens.config import GrowthParams, SalesParams
 from arealens.functions import round_half_even_long
+from arealens.operators.aggregates import exact_median
 from arealens.operators.joins import checked_broadcast
 from arealens.plans.growth import recent_window
 from arealens.plans.sales import (
@@ -96,18 +97,14 @@ def sales_activity_stream(
     params: SalesParams = SalesParams(),
     growth: GrowthParams = GrowthParams(),
 ) -> StreamingQuery:
-    """Keep per-suburb-name recent sales activity (count, exact median, latest date) up
-    to date; records arriving long after their contract date still count. State holds
-    one group per suburb name; each micro-batch commits the whole table."""
+    """Keep the recent sales of each suburb name, counted per price, up to date; records
+    arriving long after their contract date still count. State holds one group per suburb
+    name and price, so no task holds all of a suburb; each micro-batch commits the whole table."""
     staged = stage_sales(deliveries, checked_broadcast(dim), as_of, params)
     activity = (
         staged.where(recent_window(as_of, growth))
-        .groupBy("suburb_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_sales"),
-            F.median("price").alias("median_price"),
-            F.max("contract_date").alias("latest_contract"),
-        )
+        .groupBy("suburb_name", "price")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("contract_date").alias("latest_contract"))
     )
     writer = activity.writeStream.outputMode("complete").foreachBatch(
         _snapshot_writer(store_dir, "sales_activity")
@@ -116,9 +113,13 @@ def sales_activity_stream(
 
 
 def read_sales_activity(spark: SparkSession, store_dir: str, min_sales: int = 5) -> DataFrame:
-    """The latest committed activity snapshot, limited to names with enough sales."""
+    """Count, exact median and latest date per suburb name from the latest committed counts,
+    limited to names with enough sales."""
     snap = StageStore(spark, store_dir).current("sales_activity")
-    return snap.where(F.col("n_sales") >= min_sales).select(
+    activity = exact_median(
+        snap, ["suburb_name"], "price", "median_price", "n_sales", maxima=["latest_contract"], weight="n"
+    )
+    return activity.where(F.col("n_sales") >= min_sales).select(
         "suburb_name",
         F.col("n_sales").cast("long").alias("n_sales"),
         round_half_even_long("median_price").alias("median_12m"),
