@@ -5,13 +5,18 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|[^<]+|<""", re.S)
+_TOKEN = r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({}*+)>|[^<]+|<"""
+TOKEN = re.compile(_TOKEN.format(r"""(?:"[^"]*"|'[^']*'|[^>"'])"""), re.S)
+#: The same, but a tag ends at the next bracket, even in quotes.
+TOKEN_PAST_QUOTES = re.compile(_TOKEN.format("[^>]"), re.S)
+TAG_START = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -42,6 +47,8 @@ class Node:
     hidden: bool = False
     #: Named like a part around the article, or a form.
     named: bool = False
+    #: The nearest element, itself included, that isn't inline or is a table cell.
+    holder: "Node | None" = None
     children: list = field(default_factory=list)
     block: bool = False
     chars: int = 0
@@ -58,11 +65,29 @@ def _is_named_aside(tag: str, attributes: str) -> bool:
 
 def parse(page: str) -> Node:
     """The tree of a page without elements that never hold the article. Unclosed elements end
-    where their parent does or where the next block begins."""
+    where their parent does or where the next block begins. From a tag whose quotes never close
+    on, quotes don't count; what follows the last closing bracket is text. Takes time in
+    proportion to the page, however malformed."""
     root = node = Node("body")
-    at = 0
+    root.holder = root
+    at, token, unclosed = 0, TOKEN, Counter()
+
+    def up_to(above: Node) -> Node:
+        inner = node
+        while inner is not above:
+            unclosed[inner.tag] -= 1
+            inner = inner.parent
+        return above
+
     while at < len(page):
-        m = TOKEN.match(page, at)
+        m = token.match(page, at)
+        if m[0] == "<" and TAG_START.match(page, at):
+            if token is TOKEN:
+                token = TOKEN_PAST_QUOTES
+                continue
+            if not node.hidden:
+                node.children.append(page[at:])
+            break
         at = m.end()
         tag = m[2] and m[2].lower()
         if not tag:
@@ -72,28 +97,30 @@ def parse(page: str) -> Node:
         if tag in ("html", "head", "body"):  # a head has no text but in elements that are skipped
             continue
         if m[1]:
-            above = node
-            while above.parent and above.tag != tag:
-                above = above.parent
-            if above.parent:
-                node = above.parent
+            if unclosed[tag]:
+                above = node
+                while above.tag != tag:
+                    above = above.parent
+                node = up_to(above.parent)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         ended = ENDS.get(tag) or ({"p"} if tag not in INLINE else set())
-        above = node
+        above = node.holder
         while above.parent and above.tag not in ended and (above.tag in INLINE or above.tag == "p"):
-            above = above.parent
+            above = above.parent.holder
         if above.parent and above.tag in ended:
-            node = above.parent
+            node = up_to(above.parent)
         hidden = node.hidden or tag in ASIDE or tag == "header" and node.tag != "article"
         new = Node(tag, node, hidden, not hidden and _is_named_aside(tag, m[3]))
+        new.holder = new if tag not in INLINE or tag in ("td", "th") else node.holder
         if not new.hidden:
             node.children.append(new)
         if tag not in VOID and not m[3].endswith("/"):
             node = new
+            unclosed[tag] += 1
     return root
 
 
@@ -193,13 +220,9 @@ def _core(nodes: list[Node]) -> Node:
         above = above.parent
     if article:
         return article
-    for n in nodes:
+    for n in _nodes(core):
         if n.tag == "article" and 2 * (n.chars - n.link_chars) > core.chars - core.link_chars:
-            above = n
-            while above and above is not core:
-                above = above.parent
-            if above:
-                return n
+            return n
     return core
 
 
@@ -227,7 +250,8 @@ def main_node(root: Node) -> Node:
     elif core is root:
         loose = [c for c in core.children if c.tag in PARTS and c.tag != "table" and not _is_link_list(c)]
         least = (_density(loose, share) if loose else core.density) / 2
-        inner = [c for c in core.children if c in loose or c.density >= least and not _is_link_list(c)]
+        sure = set(loose)
+        inner = [c for c in core.children if c in sure or c.density >= least and not _is_link_list(c)]
     else:
         inner = [c for c in core.children if c.tag in PARTS and c.tag != "table" or not _is_link_list(c)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from arealens.llm.html_text import extract_text, main_text
@@ -56,6 +58,20 @@ def test_odd_pages(spark):
     assert [r.t for r in out.orderBy("i").collect()] == ["", "", "<", "plain words", "a < b", "unclosed", "x", "", "", "", "deep"]
 
 
+def test_long_malformed_pages():
+    """Each takes seconds; going back over the page from every tag would take hours."""
+    for piece in ("<a ", "<font>", "<hr><i>", "<div></x>", "<! ", "<a '>' ", '<a "', "<article>a ", "<td><b>", "</p><p>x", "<p class=a"):
+        page = piece * (1_000_000 // len(piece))
+        start = time.process_time()
+        main_text(f"<p>{PROSE}</p>{page}")
+        assert time.process_time() - start < 30, piece
+
+
+def test_unclosed_tags_and_quotes():
+    assert main_text("<p>one</p><p>two <a href='x") == "one\ntwo <a href='x"
+    assert main_text("""<p title="a>b">one</p><p title="a>two</p><p>three</p>""") == "one\ntwo\nthree"
+
+
 def test_pages_of_the_tables(spark, sf001):
     """The article element of these pages holds all of the article and nothing else."""
     page = spark.read.parquet(f"{sf001}/pages.parquet")
