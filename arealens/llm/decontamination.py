@@ -51,6 +51,18 @@ class WindowSearch:
             end += skip
 
 
+def in_parts(items: list[tuple[str | None, str | None]], part_bytes: int) -> list[list]:
+    """The items in lists of about `part_bytes` of text each."""
+    parts, size = [[]], 0
+    for item in items:
+        if size > part_bytes:
+            parts.append([])
+            size = 0
+        parts[-1].append(item)
+        size += len(item[1])
+    return parts
+
+
 def searches(items: list[tuple[str | None, str | None]], window: int) -> list[WindowSearch]:
     """One search per window length: `window`, and the length of each shorter item."""
     by_length: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
@@ -62,7 +74,9 @@ def searches(items: list[tuple[str | None, str | None]], window: int) -> list[Wi
     return [WindowSearch(n, dict(windows)) for n, windows in sorted(by_length.items())]
 
 
-def find_passages(text: Column, benchmark: DataFrame, window: int = 13, max_bytes: int = 200_000_000) -> Column:
+def find_passages(
+    text: Column, benchmark: DataFrame, window: int = 13, max_bytes: int = 200_000_000, part_bytes: int = 4_000_000
+) -> Column:
     """A struct column: `n_words` of a text, `n_hit` of them inside a passage that also
     stands in the benchmark, and the `items` (ids as text) that hold such passages.
 
@@ -70,27 +84,30 @@ def find_passages(text: Column, benchmark: DataFrame, window: int = 13, max_byte
     or a whole shorter item; items without words are found nowhere, and those without an id
     count in `n_hit` but can't be listed in `items`. The benchmark is
     the stated query set: it is sent to every task after its size is checked against
-    `max_bytes`; a larger one must be searched for in parts.
+    `max_bytes`. The tables of a search take about 140 times the bytes of its items, so a task
+    holds those of `part_bytes` at a time; a larger benchmark is searched for part by part.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {max_bytes}; pass it in parts")
+        raise ValueError(f"the benchmark has {size} bytes of text, more than {max_bytes}")
     shared = benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
-    ready: list = []
+    ready: dict[int, list[WindowSearch]] = {}
 
     def search(texts: pa.Array) -> pa.Array:
-        if not ready:
-            ready.append(searches(shared.value, window))
-        out = []
-        for text in texts:
-            words = tuple(words_of(text.as_py()))
-            hit, found = set(), set()
-            for s in ready[0]:
-                for end, items in s.find(words):
-                    hit.update(range(end - s.length, end))
-                    found |= items
-            out.append({"n_words": len(words), "n_hit": len(hit), "items": sorted(found - {None})})
+        n_words, hits, found = [0] * len(texts), [set() for _ in texts], [set() for _ in texts]
+        for number, part in enumerate(in_parts(shared.value, part_bytes)):
+            if number not in ready:
+                ready.clear()
+                ready[number] = searches(part, window)
+            for i, text in enumerate(texts):
+                words = tuple(words_of(text.as_py()))
+                n_words[i] = len(words)
+                for s in ready[number]:
+                    for end, items in s.find(words):
+                        hits[i].update(range(end - s.length, end))
+                        found[i] |= items
+        out = [{"n_words": n, "n_hit": len(h), "items": sorted(f - {None})} for n, h, f in zip(n_words, hits, found)]
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
 
     return F.arrow_udf(search, FOUND)(text)

@@ -29,9 +29,9 @@ def expected(text, items):
     return len(own), len(hit), sorted(found)
 
 
-def check(docs, benchmark):
+def check(docs, benchmark, **options):
     items = [tuple(r) for r in benchmark.select("item_id", "text").collect()]
-    out = docs.select("text", find_passages(F.col("text"), benchmark).alias("f")).collect()
+    out = docs.select("text", find_passages(F.col("text"), benchmark, **options).alias("f")).collect()
     for r in out:
         assert (r.f.n_words, r.f.n_hit, r.f["items"]) == expected(r.text, items)
     return sum(r.f.n_hit > 0 for r in out)
@@ -52,5 +52,10 @@ def test_documents(spark, sf001):
     assert check(spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/benchmark.parquet"))
 
 
+def test_benchmark_in_parts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id % 4 = 0")
+    assert check(docs, spark.read.parquet(f"{sf001}/benchmark.parquet"), part_bytes=3_000)
+
+
 def test_empty_benchmark(spark, make_docs):
     assert check(make_docs(ODD_ROWS), spark.createDataFrame([], "item_id long, text string")) == 0
