@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter, defaultdict
 
 from arealens.llm.sharding import shard_by_metadata
 from tests.llm.conftest import ODD_ROWS
@@ -33,6 +34,18 @@ def test_documents(spark, sf001):
     check(spark.read.parquet(f"{sf001}/documents.parquet"), 24, 1.1)
 
 
+def test_copies_share_a_shard(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    placed = shard_by_metadata(docs, 24, divisible=0.5).collect()
+    shards, weights = defaultdict(set), Counter()
+    for r in placed:
+        shards[r.text_crc32, r.size].add(r.shard)
+        weights[r.text_crc32, r.size] += r.size
+    most = sum(weights.values()) / 24 / 2
+    assert sum(n > k[1] for k, n in weights.items()) > 20
+    assert all(len(s) == 1 for k, s in shards.items() if weights[k] <= most)
+
+
 def test_one_text_in_most_documents(make_docs):
     check(make_docs([(i, "the same text" if i % 3 else f"text {i}") for i in range(3000)]), 24, 1.1)
 
