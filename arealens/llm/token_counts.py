@@ -85,7 +85,7 @@ def _frequencies(tokenizer_path: str, frequent):
     return count
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, frequent_words: int = 65_536) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, frequent_words: int = 262_144) -> DataFrame:
     """Tokens of every text, as the `tokenizers` library counts them for a byte-level BPE file.
 
     Each distinct word of the corpus is tokenized once. The pieces of at most
