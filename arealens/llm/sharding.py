@@ -44,7 +44,7 @@ def _like_first_copy(rows: DataFrame, metadata: list[str]) -> DataFrame:
         return rows
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *metadata)).alias("first")
     repeated = rows.groupBy("text_hash").agg(first, F.count("*").alias("n")).where("n > 1").drop("n")
-    dealt = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    dealt = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     joined = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).join(dealt, ["text_hash", "salt"], "left")
     return joined.withColumns({c: F.when(F.col("first").isNull(), F.col(c)).otherwise(F.col(f"first.{c}")) for c in metadata})
 
