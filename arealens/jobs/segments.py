@@ -1,4 +1,5 @@
-"""Jobs that score suburbs from parts of the sales: by reporting date or by dwelling type."""
+"""Jobs that score suburbs several times over: by reporting date, by dwelling type, or from sales
+drawn anew."""
 
 from __future__ import annotations
 
@@ -12,7 +13,8 @@ from arealens.config import DEFAULT_AS_OF, PipelineParams, ShortlistParams, Weig
 from arealens.jobs.common import memory_pipeline
 from arealens.jobs.scoring import PASSING_SQL, RANKED_SQL
 from arealens.operators import scoring
-from arealens.plans.growth import growth_of, medians_of, price_growth, window_label
+from arealens.operators.bootstrap import resampled_medians
+from arealens.plans.growth import growth_of, medians_of, price_growth, window_label, windowed_sales
 from arealens.plans.sales import attach_suburbs, valid_sales
 
 #: The first day of each quarter over the two years before the default reporting date.
@@ -131,3 +133,38 @@ def dwelling_type_scores(
     facts = pipe.fact_per("dwelling_type", F.array(F.lit("house"), F.lit("unit")), growth)
     passes = scoring.passes_filters(filters.under_budget, filters.budget, filters.min_pop)
     return scoring.ranked_per(facts, "dwelling_type", weights).select("dwelling_type", *_DWELLING_COLUMNS, passes.alias("passes"))
+
+
+def shortlist_certainty(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    weights: Weights = Weights(),
+    filters: ShortlistParams = ShortlistParams(),
+    replicates: int = 1_000,
+) -> DataFrame:
+    """How firm each suburb's place is when medians rest on few sales.
+
+    Every suburb's sales are drawn anew `replicates` times, and the whole fact is scored for each:
+    `top20_share` is how often the suburb makes the shortlist, the others are the 5 % and 95 %
+    quantiles of its rank and of its median price. The same tables give the same figures."""
+    pipe = memory_pipeline(spark, tables_dir, PipelineParams(as_of=as_of))
+    windowed = windowed_sales(pipe.staged_sales, as_of, pipe.params.growth)
+    medians = resampled_medians(windowed, ["suburb_id", "window"], "price", replicates, "median_price", "n_sales")
+    growth = growth_of(medians, pipe.params.growth, ["replicate"])
+    facts = scoring.ranked_per(pipe.fact_per("replicate", F.sequence(F.lit(1), F.lit(replicates)), growth), "replicate", weights)
+    passes = scoring.passes_filters(filters.under_budget, filters.budget, filters.min_pop)
+    best = Window.partitionBy("replicate", "passes").orderBy(F.desc("composite"), "suburb_id")
+    listed = facts.withColumn("passes", passes).withColumn("listed", F.col("passes") & (F.row_number().over(best) <= filters.k))
+
+    def quantile(column: str, share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})")
+
+    spread = listed.groupBy("suburb_id").agg(
+        F.avg(F.col("listed").cast("double")).alias("top20_share"),
+        quantile("rank", 0.05).cast("long").alias("rank_low"),
+        quantile("rank", 0.95).cast("long").alias("rank_high"),
+        quantile("median_sale_price_12m", 0.05).alias("median_low"),
+        quantile("median_sale_price_12m", 0.95).alias("median_high"),
+    )
+    return scoring.ranked(pipe.fact, weights).select("suburb_id", "suburb_name", "rank").join(spread, "suburb_id")

@@ -31,7 +31,8 @@ def window_label(as_of: dt.date, g: GrowthParams = GrowthParams()) -> Column:
     return F.when(recent_window(as_of, g), "recent").when(base_window(as_of, g), "base")
 
 
-def _windowed(staged: DataFrame, as_of: dt.date, g: GrowthParams, by: Sequence[str] = ()) -> DataFrame:
+def windowed_sales(staged: DataFrame, as_of: dt.date, g: GrowthParams, by: Sequence[str] = ()) -> DataFrame:
+    """Sales in either window, with the `window` they lie in."""
     labelled = staged.select(*by, "suburb_id", window_label(as_of, g).alias("window"), "price")
     return labelled.where(F.col("window").isNotNull())
 
@@ -46,7 +47,7 @@ def medians_of(windowed: DataFrame, by: Sequence[str] = (), weight: str | None =
 def window_medians(staged: DataFrame, as_of: dt.date, g: GrowthParams = GrowthParams()) -> DataFrame:
     """Exact median price and count per suburb and window ('recent' or 'base'), from a
     price histogram so a suburb holding many sales does not land in one task."""
-    return medians_of(_windowed(staged, as_of, g))
+    return medians_of(windowed_sales(staged, as_of, g))
 
 
 def price_growth(
@@ -57,7 +58,7 @@ def price_growth(
 
     Both windows come from one scan of the staged sales; the exact medians come from a
     histogram of (suburb, window, price) counts."""
-    return growth_of(medians_of(_windowed(staged, as_of, g, by), by), g, by)
+    return growth_of(medians_of(windowed_sales(staged, as_of, g, by), by), g, by)
 
 
 def growth_of(medians: DataFrame, g: GrowthParams = GrowthParams(), by: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,13 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arealens.jobs import resales, scoring, segments
 from arealens.jobs.common import FACT_TABLES
+from arealens.operators.bootstrap import resampled_medians
 from arealens.sources.tables import read_table, table_path
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, check_against_sql, duck_connection
@@ -82,3 +84,30 @@ def test_pairs_of_successive_sales(spark):
     got = resales.resale_pairs(sales).orderBy("sale_date").collect()
     assert [(r.earlier_price, r.price, r.first) for r in got] == [(1000, 2000, True), (2000, 4000, False)]
     assert got[0].growth == pytest.approx(math.log(2) * 365.25 / 731) and got[1].growth == pytest.approx(math.log(2) * 365.25 / 730)
+
+
+@pytest.mark.parametrize("prices", [[1, 2, 3, 4, 100], [5, 5, 5, 9], [7], [3, 8], list(range(50))], ids=len)
+def test_resampled_medians_spread_like_direct_draws(spark, prices):
+    df = spark.createDataFrame([("a", p) for p in prices], "k string, price long")
+    got = sorted(r.median for r in resampled_medians(df, ["k"], "price", 4000).collect())
+    direct = np.sort(np.median(np.random.default_rng(0).choice(prices, (4000, len(prices))), axis=1))
+    # The greatest difference between both distribution functions.
+    at = np.unique([*got, *direct])
+    apart = np.searchsorted(got, at, side="right") - np.searchsorted(direct, at, side="right")
+    assert np.abs(apart).max() / 4000 < 0.05
+
+
+def test_certainty_of_the_shortlist(spark, sf001):
+    got = segments.shortlist_certainty(spark, sf001, replicates=200).collect()
+    ranks = {r.suburb_id: (r.rank, r.composite) for r in scoring.composite_ranking(spark, sf001).collect()}
+    assert {r.suburb_id: r.rank for r in got} == {k: v[0] for k, v in ranks.items()}
+    assert all(r.rank_low <= r.rank_high and r.median_low <= r.median_high and 0 <= r.top20_share <= 1 for r in got)
+    assert sum(r.top20_share for r in got) <= 20 + 1e-9
+    again = segments.shortlist_certainty(spark, sf001, replicates=200).collect()
+    assert_same_rows(again, got)
+
+
+def test_equal_prices_leave_no_doubt(spark, with_sales, sf001):
+    folder = with_sales(lambda sales: sales.withColumn("purchase_price", F.lit("900000")))
+    got = segments.shortlist_certainty(spark, folder, replicates=20).collect()
+    assert got and all(r.median_low == r.median_high == 900_000 and r.rank_low == r.rank == r.rank_high for r in got)
