@@ -20,6 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder that all machines share")
         root = tempfile.mkdtemp(prefix="corpus-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
