@@ -22,6 +22,7 @@ CHANGES_SCHEMA = T.StructType(
     [*PROPERTY_SALES_SCHEMA.fields, T.StructField("version", T.LongType()), T.StructField("n_latest", T.LongType())]
 )
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,13 +62,14 @@ class LatestRecords(StatefulProcessor):
 
 
 def register_stream(
-    deliveries: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True
+    deliveries: DataFrame, changes_dir: str, checkpoint_dir: str, available_now: bool = True, partitions: int | None = None
 ) -> StreamingQuery:
     """Append the latest records of each sale to a Parquet table of changes when they change.
 
     A sale is a pair of `property_id` and `dealing_number`. Records older than those held change
     nothing, nor do repeats, so the order of arrival doesn't matter. A restarted stream goes on
-    from its checkpoint; each change is appended once."""
+    from its checkpoint; each change is appended once. The state is spread over `partitions` (by
+    default the session's shuffle partitions), a number that the first start fixes for good."""
     spark = deliveries.sparkSession
     changes = deliveries.select(*PROPERTY_SALES_COLUMNS).groupBy(*SALE_KEY).transformWithState(
         LatestRecords(), CHANGES_SCHEMA, "Append", "None"
@@ -75,13 +77,16 @@ def register_stream(
     writer = changes.writeStream.format("parquet").outputMode("append").option("path", changes_dir)
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    # Keyed state of this kind needs the RocksDB store; a query keeps the setting it started with.
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    # Keyed state of this kind needs the RocksDB store; a query keeps the settings it started with.
+    settings = {STATE_STORE: ROCKSDB} | ({STATE_PARTITIONS: str(partitions)} if partitions else {})
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settle_register(spark: SparkSession, changes_dir: str, store: StageStore) -> DataFrame:
