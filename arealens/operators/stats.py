@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,6 +72,26 @@ def with_clipped_scores(
     return out.drop("_quantiles")
 
 
+def rank_correlation(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Rows with both values (`n`) and the linear correlation of their ranks per group.
+
+    Equal values share their mean rank. The correlation is NULL if either value is constant."""
+    rows = F.count("*").over(Window.partitionBy(*keys))
+
+    def from_middle(value: str) -> Column:
+        # Twice the distance of the mean rank from the middle one, which is a whole number.
+        below = F.rank().over(Window.partitionBy(*keys).orderBy(value))
+        return (2 * below + F.count("*").over(Window.partitionBy(*keys, value)) - rows - 2).cast("double")
+
+    ranked = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        *keys, from_middle(x).alias("_x"), from_middle(y).alias("_y")
+    )
+    spread = F.sqrt(F.sum(F.col("_x") * F.col("_x"))) * F.sqrt(F.sum(F.col("_y") * F.col("_y")))
+    return ranked.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.try_divide(F.sum(F.col("_x") * F.col("_y")), spread).alias("rank_correlation")
+    )
+
+
 def column_coverage(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Non-NULL count of every column in one aggregate pass, as (column_name, non_null)."""
     cols = list(columns or df.columns)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from arealens.jobs import resales, scoring, segments
 from arealens.jobs.common import FACT_TABLES
 from arealens.operators.bootstrap import resampled_medians
+from arealens.operators.stats import rank_correlation
 from arealens.sources.tables import read_table, table_path
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, check_against_sql, duck_connection
 
 JOBS = [
     (segments.suburb_score_history, segments.SCORE_HISTORY_SQL),
+    (segments.score_backtest, segments.SCORE_BACKTEST_SQL),
     (segments.dwelling_type_scores, segments.DWELLING_TYPE_SCORES_SQL),
     (resales.resale_growth, resales.RESALE_GROWTH_SQL),
 ]
@@ -86,6 +88,20 @@ def test_pairs_of_successive_sales(spark):
     assert got[0].growth == pytest.approx(math.log(2) * 365.25 / 731) and got[1].growth == pytest.approx(math.log(2) * 365.25 / 730)
 
 
+def test_rank_correlation(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 9, 60), rng.integers(0, 9, 60)
+    rows = [("a", float(i), float(j)) for i, j in zip(x, y)] + [("a", None, 1.0), ("a", 2.0, None)]
+    rows += [("same order", 1.0, 10.0), ("same order", 3.0, 11.0), ("constant", 1.0, 1.0), ("constant", 1.0, 2.0), ("one", 1.0, 1.0)]
+    got = {r.k: (r.n, r.rank_correlation) for r in rank_correlation(spark.createDataFrame(rows, "k string, x double, y double"), ["k"], "x", "y").collect()}
+
+    def ranks(values):
+        return [(values < v).sum() + (values == v).sum() / 2 for v in values]
+
+    assert got.pop("a") == (60, pytest.approx(np.corrcoef(ranks(x), ranks(y))[0, 1]))
+    assert got == {"same order": (2, pytest.approx(1)), "constant": (2, None), "one": (1, None)}
+
+
 @pytest.mark.parametrize("prices", [[1, 2, 3, 4, 100], [5, 5, 5, 9], [7], [3, 8], list(range(50))], ids=len)
 def test_resampled_medians_spread_like_direct_draws(spark, prices):
     df = spark.createDataFrame([("a", p) for p in prices], "k string, price long")
