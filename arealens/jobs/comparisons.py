@@ -7,25 +7,30 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealens.config import DEFAULT_AS_OF, PILLARS, PipelineParams, ShortlistParams
+from arealens.config import DEFAULT_AS_OF, PILLARS, PipelineParams, ShortlistParams, Weights
 from arealens.functions import simple_name_key
 from arealens.jobs.common import memory_pipeline, stored_fact
-from arealens.jobs.fact import FACT_SQL
+from arealens.jobs.fact import FACT_SQL, STAR_SQL
 from arealens.jobs.reports import OFFENCE_NAME_GAPS_SQL, UNMATCHED_LOCALITIES_SQL, offence_name_gaps, unmatched_localities
+from arealens.jobs.scoring import RANKED_SQL
 from arealens.jobs.staging import DIMENSION_SQL, PRICE_GROWTH_SQL, WHITESPACE_SQL
 from arealens.operators.level_shifts import steady_stretches
 from arealens.operators.name_matching import comparable_name, similar_names
-from arealens.operators.neighbours import nearest_points
-from arealens.operators.scoring import filtered
+from arealens.operators.neighbours import filled_from_neighbours, nearest_points
+from arealens.operators.scoring import filtered, ranked
 from arealens.operators.skyline import undominated
+from arealens.plans.fact import build_fact, score_pillars
 
+# Kilometres between the places a and b.
+DISTANCE_SQL = """
+  6371.0088e0 * 2 * asin(least(sqrt(pow(sin(radians(a.centroid_lat - b.centroid_lat) / 2), 2)
+    + cos(radians(a.centroid_lat)) * cos(radians(b.centroid_lat))
+      * pow(sin(radians(a.centroid_lon - b.centroid_lon) / 2), 2)), 1e0))"""
 SUBURB_NEIGHBOURS_SQL = f"""
 WITH d AS ({DIMENSION_SQL}), g AS ({PRICE_GROWTH_SQL}),
 pairs AS (
   SELECT a.suburb_id, b.suburb_id AS neighbour_id, b.suburb_name AS neighbour_name,
-         6371.0088e0 * 2 * asin(least(sqrt(pow(sin(radians(a.centroid_lat - b.centroid_lat) / 2), 2)
-           + cos(radians(a.centroid_lat)) * cos(radians(b.centroid_lat))
-             * pow(sin(radians(a.centroid_lon - b.centroid_lon) / 2), 2)), 1e0)) AS distance_km
+         {DISTANCE_SQL} AS distance_km
   FROM d a JOIN d b ON a.suburb_id <> b.suburb_id
 ), placed AS (
   SELECT *, row_number() OVER (PARTITION BY suburb_id ORDER BY distance_km, neighbour_id) AS position FROM pairs
@@ -36,6 +41,32 @@ FROM placed p LEFT JOIN g o ON o.suburb_id = p.suburb_id LEFT JOIN g n ON n.subu
 WHERE p.position <= 5
 """
 
+#: Figures that some suburbs lack: small ones, or those with few sales.
+GAPPED = ("crime_per_1000", "median_hhd_inc_weekly", "price_5yr_cagr")
+
+
+def _filled_sql(column: str) -> str:
+    return f"""
+    SELECT suburb_id, avg(value) AS value FROM (
+      SELECT a.suburb_id, CAST(b.{column} AS DOUBLE) AS value,
+             row_number() OVER (PARTITION BY a.suburb_id ORDER BY {DISTANCE_SQL}, b.suburb_id) AS position
+      FROM star a JOIN star b ON a.{column} IS NULL AND b.{column} IS NOT NULL) n
+    WHERE position <= 5 GROUP BY suburb_id"""
+
+
+GAP_FILLED_RANKING_SQL = f"""
+WITH star AS MATERIALIZED ({STAR_SQL}),
+filled AS MATERIALIZED (
+  SELECT s.* REPLACE ({", ".join(f"coalesce(CAST(s.{c} AS DOUBLE), f{i}.value) AS {c}" for i, c in enumerate(GAPPED))}),
+         {" + ".join(f"CAST(f{i}.value IS NOT NULL AS BIGINT)" for i in range(len(GAPPED)))} AS n_filled
+  FROM star s {" ".join(f"LEFT JOIN ({_filled_sql(c)}) f{i} ON f{i}.suburb_id = s.suburb_id" for i, c in enumerate(GAPPED))}
+)
+SELECT r.suburb_id, r.suburb_name, {", ".join(f"r.{c}" for c in GAPPED)}, CAST(f.n_filled AS BIGINT) AS n_filled,
+       r.composite, r.rank, b.rank AS rank_before
+FROM ({RANKED_SQL.replace(STAR_SQL, "SELECT * FROM filled")}) r
+JOIN filled f ON f.suburb_id = r.suburb_id JOIN ({RANKED_SQL}) b ON b.suburb_id = r.suburb_id
+"""
+
 _SCORES_SQL = [f"coalesce({{0}}.{p}, 0)" for p in PILLARS]
 UNDOMINATED_SUBURBS_SQL = f"""
 WITH f AS (SELECT * FROM ({FACT_SQL}) x WHERE median_sale_price_12m <= 1200000e0 AND total_pop >= 500)
@@ -73,6 +104,23 @@ def suburb_neighbours(
     )
 
 
+def gap_filled_ranking(
+    spark: SparkSession, tables_dir: str, k: int = 5, weights: Weights = Weights(), as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Suburbs ranked with missing offence, income and growth figures taken from their neighbours.
+
+    A missing figure scores nothing, which sinks a good suburb. Here it is the mean over the k nearest
+    suburbs that have one; `rank_before` is the rank without that."""
+    pipe = memory_pipeline(spark, tables_dir, PipelineParams(as_of=as_of))
+    filled = filled_from_neighbours(pipe.star, GAPPED, k).checkpoint()
+    fact = build_fact(score_pillars(filled, pipe.params.fact))
+    before = ranked(pipe.fact, weights).select("suburb_id", F.col("rank").alias("rank_before"))
+    return (
+        ranked(fact, weights).join(filled.select("suburb_id", "n_filled"), "suburb_id").join(before, "suburb_id")
+        .select("suburb_id", "suburb_name", *GAPPED, "n_filled", "composite", "rank", "rank_before")
+    )
+
+
 def undominated_suburbs(
     spark: SparkSession, tables_dir: str, filters: ShortlistParams = ShortlistParams(), as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

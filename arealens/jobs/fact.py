@@ -29,7 +29,8 @@ from arealens.plans.sales import valid_sales
 from arealens.sources.csv_io import read_csv_typed
 from arealens.sources.store import StageStore
 
-_STAR_SQL = f"""
+# Every metric of every dimension row.
+STAR_SQL = f"""
 SELECT d.suburb_id, d.suburb_name, d.centroid_lat, d.centroid_lon, d.area_sqkm,
        p.total_pop, m.median_hhd_inc_weekly, m.median_rent_weekly, m.median_age,
        g.median_sale_price_12m, g.n_sales_12m, g.price_5yr_cagr,
@@ -44,7 +45,7 @@ LEFT JOIN ({COMMUTE_SQL}) c ON c.suburb_id = d.suburb_id
 
 # Lifestyle z-scores over all dimension rows.
 LIFESTYLE_SQL = f"""
-WITH star AS ({_STAR_SQL}),
+WITH star AS ({STAR_SQL}),
 mom AS (
   SELECT avg(-crime_per_1000) AS mc, stddev_pop(-crime_per_1000) AS sc,
          avg(CAST(median_hhd_inc_weekly AS DOUBLE)) AS mi,
@@ -77,7 +78,7 @@ def _norm_sql(raw: str, q: str) -> str:
 
 # Raw and 0-100 pillars for every dimension row, before unpriced suburbs are dropped.
 SCORED_SUBURBS_SQL = f"""
-WITH star AS ({_STAR_SQL}),
+WITH star AS ({STAR_SQL}),
 life AS ({LIFESTYLE_SQL}),
 raw AS (
   SELECT star.*,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,19 +27,25 @@ def _certain_km(lat: Column, lon: Column, size: float, radius_km: float) -> Colu
 
 def nearest_points(
     points: DataFrame, k: int = 5, ident: str = "suburb_id", lat: str = "centroid_lat", lon: str = "centroid_lon",
-    radius_km: float = CommuteParams().radius_km,
+    radius_km: float = CommuteParams().radius_km, of: DataFrame | None = None,
 ) -> DataFrame:
     """`ident`, `position` from 1, `neighbour_id` and `distance_km` of each point's `k` nearest others.
 
     Points are compared with those of their grid cell and the eight around it. Those whose `k`
     nearest might lie further off are compared again with cells of twice the size. Ties go to the
-    smaller id; ids are unique, and points without a place have no neighbours."""
+    smaller id; ids are unique, and points without a place have no neighbours. With `of`, only the
+    neighbours of those points are looked for, among `points`."""
     ensure_checkpoint_dir(points.sparkSession)
-    placed = points.select(F.col(ident).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).dropna().checkpoint()
+
+    def with_place(df: DataFrame) -> DataFrame:
+        return df.select(F.col(ident).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).dropna().checkpoint()
+
+    placed = with_place(points)
     n, *box = placed.agg(F.count("*"), F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
     area = max(box[1] - box[0], 1e-3) * max(box[3] - box[2], 1e-3) if n else 1.0
     # At first about k points to a cell.
-    size, left, settled = min(math.sqrt(area * k / max(n, 1)), EVERYWHERE), placed, None
+    size = min(math.sqrt(area * k / n), EVERYWHERE) if n > k else EVERYWHERE
+    left, settled = placed if of is None else with_place(of), None
     while True:
         last = size >= EVERYWHERE
         row, column = F.floor(F.col("lat") / size), F.floor(F.col("lon") / size)
@@ -62,3 +69,19 @@ def nearest_points(
             break
         size = min(size * 2, EVERYWHERE)
     return settled.select(F.col("id").alias(ident), F.col("position").cast("long"), "neighbour_id", "distance_km")
+
+
+def filled_from_neighbours(points: DataFrame, columns: Sequence[str], k: int = 5, ident: str = "suburb_id") -> DataFrame:
+    """`points` with each NULL of `columns` replaced by the mean over the `k` nearest points with a value.
+
+    With fewer such points, all of them count; without any, the NULL stays. Filled values never fill
+    others. `n_filled` counts the values filled in a row, and filled columns are doubles."""
+    out = points.withColumn("n_filled", F.lit(0).cast("long"))
+    for column in columns:
+        known = points.where(F.col(column).isNotNull())
+        near = nearest_points(known, k, ident, of=points.where(F.col(column).isNull()))
+        values = known.select(F.col(ident).alias("neighbour_id"), F.col(column).cast("double").alias("_value"))
+        means = near.join(values, "neighbour_id").groupBy(ident).agg(F.avg("_value").alias("_mean"))
+        filled = {"n_filled": F.col("n_filled") + F.col("_mean").isNotNull().cast("long"), column: F.coalesce(F.col(column).cast("double"), "_mean")}
+        out = out.join(means, ident, "left").withColumns(filled).drop("_mean")
+    return out

@@ -14,13 +14,14 @@ from arealens.jobs import comparisons
 from arealens.jobs.common import memory_pipeline
 from arealens.operators.level_shifts import steady_stretches
 from arealens.operators.name_matching import comparable_name, similar_names
-from arealens.operators.neighbours import nearest_points
+from arealens.operators.neighbours import filled_from_neighbours, nearest_points
 from arealens.operators.skyline import undominated
 from tests.conftest import data_dir
 from tests.oracle import check_against_sql, duck_connection
 
 JOBS = [
     (comparisons.suburb_neighbours, comparisons.SUBURB_NEIGHBOURS_SQL),
+    (comparisons.gap_filled_ranking, comparisons.GAP_FILLED_RANKING_SQL),
     (comparisons.undominated_suburbs, comparisons.UNDOMINATED_SUBURBS_SQL),
     (comparisons.likely_suburb_matches, comparisons.LIKELY_SUBURB_MATCHES_SQL),
 ]
@@ -55,6 +56,18 @@ def test_neighbours_equal_all_pairs(spark, box):
                 assert found[a[0], place][0] == ident
 
 
+def test_gaps_take_the_mean_of_the_nearest_known_values(spark):
+    rows = [(f"{i}", 0.0, float(i), i, None, 1 if i == 9 else None) for i in range(10)]
+    rows += [("gap", 0.0, 2.2, None, None, None), ("next", 0.0, 2.1, None, None, None)]
+    df = spark.createDataFrame(rows, "suburb_id string, centroid_lat double, centroid_lon double, a long, none long, one long")
+    got = {r.suburb_id: r for r in filled_from_neighbours(df, ["a", "none", "one"], 3).collect()}
+    assert len(got) == len(rows)
+    # The nearest known are 2, 3 and 1; the other gap, though nearer, gives nothing.
+    assert got["gap"].a == got["next"].a == 2.0 and got["7"].a == 7.0
+    assert all(r.none is None and r.one == 1.0 for r in got.values())
+    assert {k: r.n_filled for k, r in got.items() if k in ("gap", "9", "1")} == {"gap": 2, "9": 0, "1": 1}
+
+
 def test_few_points(spark):
     schema = "suburb_id string, centroid_lat double, centroid_lon double"
     assert nearest_points(spark.createDataFrame([], schema)).count() == 0
