@@ -12,7 +12,7 @@ from arealens.config import ShortlistParams
 from arealens.functions import round_half_even_long
 from arealens.jobs.common import memory_pipeline
 from arealens.jobs.staging import DIMENSION_SQL, VALID_SALES_SQL
-from arealens.operators.aggregates import exact_median
+from arealens.operators.aggregates import exact_median_of_spread
 from arealens.operators.joins import join_small
 from arealens.operators.repeat_sales import quarterly_index
 from arealens.sources.store import ensure_checkpoint_dir
@@ -85,8 +85,9 @@ def resale_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     Comparing a property with itself keeps shifts between cheap and dear homes out of the
     figure. Suburbs that share a name key share the figures."""
     suburbs, known = _suburbs_and_sales(spark, tables_dir)
-    pairs = resale_pairs(known).withColumn("n_properties", F.col("first").cast("long"))
-    growth = exact_median(pairs, ["locality_key"], "growth", "annual_log_growth", "n_pairs", sums=["n_properties"])
+    ensure_checkpoint_dir(spark)
+    pairs = resale_pairs(known).select("locality_key", "growth", F.col("first").cast("long").alias("n_properties")).checkpoint()
+    growth = exact_median_of_spread(pairs, ["locality_key"], "growth", 0.001, "annual_log_growth", "n_pairs", ["n_properties"])
     return suburbs.join(growth, "locality_key").select(
         "suburb_id", "suburb_name", "n_properties", F.col("n_pairs").cast("long").alias("n_pairs"), "annual_log_growth"
     )
@@ -127,8 +128,11 @@ def homes_within_budget(
             # Rounding of the index must not push a home over the budget.
             F.coalesce(value <= budget * (1 + 1e-9), F.lit(False)).cast("long").alias("n_within_budget"),
         )
+        .checkpoint()
+    )
+    counts = exact_median_of_spread(
+        homes, ["locality_key"], "value", 1_000, "median_value", "n_homes", ["n_valued", "n_within_budget"]
     )
-    counts = exact_median(homes, ["locality_key"], "value", "median_value", "n_homes", sums=["n_valued", "n_within_budget"])
     return suburbs.join(counts, "locality_key").select(
         "suburb_id",
         "suburb_name",

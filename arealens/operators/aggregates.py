@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arealens.operators.joins import join_small
+
 
 def exact_median(
     df: DataFrame,
@@ -61,3 +63,43 @@ def exact_median(
         *[F.max(f"_max_{m}").alias(m) for m in maxima],
         *[F.sum(f"_sum_{s}").alias(s) for s in sums],
     )
+
+
+def exact_median_of_spread(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    step: float,
+    median_name: str = "median",
+    count_name: str = "n",
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """The result of `exact_median` for values that hardly repeat, so that counting equal ones saves little.
+
+    Rows are first counted in steps of the value. Only those in the steps that hold a group's middle
+    ranks are then put in order, so no task sorts a large group. `df` is read twice; `step` sets the
+    cost, not the result."""
+    keys, v = list(keys), F.col(value)
+    stepped = df.withColumn("_step", F.floor(v / step))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = stepped.groupBy(*keys, "_step").agg(
+        F.count(v).alias("_c"), F.count("*").alias(count_name), *[F.sum(s).alias(s) for s in sums]
+    )
+    totals = counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (count_name, *sums)])
+    n_known = F.sum("_c").over(group)
+    middle = counts.select(
+        *keys,
+        "_step",
+        "_c",
+        (F.sum("_c").over(running) - F.col("_c")).alias("_below"),
+        F.floor((n_known + 1) / 2).alias("_lower"),
+        (F.floor(n_known / 2) + 1).alias("_upper"),
+    ).where("_c > 0 and _below < _upper and _below + _c >= _lower")
+    # At most two steps of each group.
+    near = join_small(stepped, middle.drop("_c"), [*keys, "_step"])
+    near = near.groupBy(*keys, "_step", "_below", "_lower", "_upper", value).agg(F.count("*").alias("_c"))
+    in_step = Window.partitionBy(*keys, "_step").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = near.withColumn("_through", F.col("_below") + F.sum("_c").over(in_step))
+    lower, upper = (F.min(F.when(F.col("_through") >= F.col(rank), v)).cast("double") for rank in ("_lower", "_upper"))
+    return totals.join(placed.groupBy(*keys).agg(((lower + upper) / 2).alias(median_name)), keys, "left")

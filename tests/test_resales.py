@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ import pytest
 
 from arealens.jobs import resales
 from arealens.jobs.staging import DIMENSION_SQL, VALID_SALES_SQL
+from arealens.operators.aggregates import exact_median, exact_median_of_spread
 from arealens.operators.repeat_sales import quarterly_index
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck_connection
@@ -100,3 +102,14 @@ def test_quarters_apart_from_the_base_have_no_level(spark):
     got = quarterly_index(spark.createDataFrame(pairs, schema), BASE).collect()
     assert_same_rows(got, [(day(2024, 1, 1), 25.0, 1), (day(2025, 1, 1), 50.0, 2), (BASE, 100.0, 1)])
     assert_same_rows(quarterly_index(spark.createDataFrame([], schema), BASE).collect(), [(BASE, 100.0, 0)])
+
+
+@pytest.mark.parametrize("step", [0.01, 1.0, 1000.0])
+def test_median_in_steps_equals_the_median(spark, step):
+    rng = random.Random(3)
+    rows = [(f"{size}", rng.choice([None, 2.5, -2.5, rng.uniform(-9, 9)]), 1) for size in range(1, 40) for _ in range(size)]
+    rows += [("none", None, 1), ("equal", 4.0, 1), ("equal", 4.0, 1), ("apart", -50.0, 1), ("apart", 70.0, 1)]
+    df = spark.createDataFrame(rows, "k string, v double, one long")
+    columns = ["k", "n", "one", "median"]
+    got = exact_median_of_spread(df, ["k"], "v", step, sums=["one"]).select(*columns).collect()
+    assert_same_rows(got, exact_median(df, ["k"], "v", sums=["one"]).select(*columns).collect())
