@@ -9,6 +9,7 @@ import io
 import re
 
 from arealens.jobs.common import memory_pipeline
+from arealens.jobs.reports import repeated_sale_records
 from tests.conftest import data_dir
 
 
@@ -49,3 +50,9 @@ def test_offence_scan_reads_only_latest_months(spark):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     cols = [c.split(":")[0] for c in schema.split(",")]
     assert len(cols) == 13 and cols[0] == "suburb" and "jan_1995" not in cols
+
+
+def test_repeated_records_are_not_shuffled_whole(spark):
+    plan = plan_of(repeated_sale_records(spark, data_dir("sf0.01")))
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert exchanged and not any("property_legal_description" in columns for columns in exchanged)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from arealens.jobs import reports, scoring
+from arealens.sources.tables import PROPERTY_SALES_COLUMNS, PROPERTY_SALES_SCHEMA
 from tests.conftest import data_dir
 from tests.oracle import check_against_sql, duck_connection
 
@@ -62,3 +63,15 @@ def test_search_and_lookup_find_rows(spark):
     looked = reports.commute_lookup(spark, folder, names).collect()
     assert {r["suburb_name"] for r in looked} == set(names[:2])
     assert [r["distance_km"] for r in looked] == sorted(r["distance_km"] for r in looked)
+
+
+def test_records_with_nulls_in_other_places_are_no_repeats(spark, tmp_path):
+    def record(**values):
+        values = {"property_id": 1, "dealing_number": "A1"} | values
+        return tuple(values.get(c) for c in PROPERTY_SALES_COLUMNS)
+
+    rows = [record(property_name="5"), record(property_unit_number="5"), record(property_name=""), record()]
+    rows += [record(property_id=2, area=float("nan"))] * 2 + [record(property_id=3, zoning="R2")] * 3
+    spark.createDataFrame(rows, PROPERTY_SALES_SCHEMA).write.parquet(f"{tmp_path}/property_sales.parquet")
+    got = reports.repeated_sale_records(spark, str(tmp_path)).collect()
+    assert sorted((r["property_id"], r["copies"]) for r in got) == [(2, 2), (3, 3)]
