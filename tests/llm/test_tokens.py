@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from arealens.llm.packing import pack_documents, plan_sequences
+from arealens.llm.packing import _cut, pack_documents, plan_sequences
 from arealens.llm.token_counts import count_tokens
 from tests.llm.conftest import ODD_ROWS
 
@@ -70,6 +72,22 @@ def test_packing_documents(spark, sf001, path, ids):
     assert check_packing(spark.read.parquet(f"{sf001}/documents.parquet"), path, ids) > 0.97
 
 
+def test_cutting_gives_memory_back(path):
+    def own_mb():
+        with open("/proc/self/status") as status:
+            return int(re.search(r"RssAnon:\s+(\d+)", status.read())[1]) / 1024
+
+    def texts(rows):
+        # Made up for the test.
+        yield pa.record_batch({"doc_id": pa.array(range(rows)), "text": pa.array([f"text number {i} " * 200 for i in range(rows)])})
+
+    cut = _cut(path, 2048, 1)
+    assert sum(b.num_rows for b in cut(texts(1))) == 1
+    before = own_mb()
+    assert sum(b.num_rows for b in cut(texts(4000))) >= 4000
+    assert own_mb() - before < 40
+
+
 def test_plan_places_every_piece():
     # Many short pieces and few long ones, as documents have, so that sequences can be full.
     lengths = np.random.default_rng(5).lognormal(2, 1, 20_000).astype(int) % 64
