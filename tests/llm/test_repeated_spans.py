@@ -62,6 +62,20 @@ def test_a_passage_in_most_texts_is_spread_over_groups(make_docs, monkeypatch):
     assert check(make_docs([(i, noise(50) + passage + noise(50)) for i in range(400)]), 40) >= 400 * 44
 
 
+def test_bytes_between_two_repeated_strings_stay(make_docs, monkeypatch):
+    """Made-up letters: a pattern of 13 bytes, whose two ends stand in other texts but not its middle byte."""
+    draw = random.Random(1)
+    noise = lambda letters, n: "".join(draw.choice(letters) for _ in range(n))
+    texts = []
+    for _ in range(300):
+        text = noise("ijklmn", 15) + (noise("abcdefgh", 13) * 4)[:51] + noise("ijklmn", 15)
+        texts += [text, *(noise("stuvwxyz", 20) + x + noise("stuvwxyz", 20) for x in (text[:40], text[41:]))]
+    docs = make_docs(list(enumerate(texts)))
+    assert check(docs, 40) == 300 * 4 * 40
+    monkeypatch.setattr(repeated_spans, "GROUP_BYTES", 200)  # anchors split by window name
+    assert check(docs, 40) == 300 * 4 * 40
+
+
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 250")
     assert check(docs, 400) > 1000
